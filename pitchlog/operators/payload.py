@@ -90,14 +90,14 @@ def _team_name_sql(e: str) -> str:
     return f"CASE WHEN {team} = away_team_id THEN away_team_name WHEN {team} = home_team_id THEN home_team_name END"
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, keep_html: bool = False) -> DataFrame:
     """One row per page: its match id, header, events and rejection reason.
 
     Input columns: path, file_name, modified_at, content (and optionally html).
     Output columns: path, file_name, modified_at, match_id, reason, start_date,
     match_date, home/away team id and name, n_events, title, content (kept for
     rejected pages only), and the parsed ``events`` and ``p_dict`` for the
-    flattening step.
+    flattening step. ``keep_html`` also keeps the decoded page text.
     """
     if "html" not in pages.columns:
         pages = pages.withColumn("html", decode_html(F.col("content")))
@@ -113,6 +113,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         "file_name",
         "modified_at",
         "content",
+        F.col("html") if keep_html else F.lit(None).cast("string").alias("html"),
         first_title(F.col("html")).alias("title"),
         F.col("html").isNull().alias("_bad_encoding"),
         F.col("payload").isNull().alias("_no_payload"),
@@ -154,6 +155,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         "file_name",
         "modified_at",
         "content",
+        "html",
         "title",
         "_bad_encoding",
         "_no_payload",
@@ -211,6 +213,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         "away_team_name",
         F.when(F.col("reason").isNull(), F.size("events")).alias("n_events"),
         "title",
+        "html",
         F.when(F.col("reason").isNotNull(), F.col("content")).alias("content"),
         F.when(F.col("reason").isNull(), F.col("events")).alias("events"),
         F.when(F.col("reason").isNull(), F.col("p_dict")).alias("p_dict"),
