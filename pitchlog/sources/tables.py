@@ -13,6 +13,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A path a file stream can watch for a table, whether it is one Parquet file or a folder of them.
+
+    File streams need a folder or a glob; the glob form covers both layouts.
+    """
+    return table_path(tables_dir, name) + "*"
+
+
 def _missing(err: AnalysisException) -> bool:
     cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
     return bool(cond) and cond() == "PATH_NOT_FOUND"
