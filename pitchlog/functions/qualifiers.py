@@ -15,17 +15,23 @@ from pyspark.sql import functions as F
 from pitchlog.functions.variant import as_type
 
 
-def final_names_sql(qualifiers: str) -> str:
-    """ARRAY<STRING> of final names for an ARRAY of parsed qualifiers."""
-    name = as_type("q.type.displayName", "string")
+def raw_names_sql(qualifiers: str) -> str:
+    """ARRAY<STRING> of the qualifiers' display names, in list order."""
+    return f"transform(coalesce({qualifiers}, array()), q -> {as_type('q.type.displayName', 'string')})"
+
+
+def final_names_sql(names: str) -> str:
+    """Final names for an ARRAY<STRING> of display names (see the module docstring)."""
     free = (
-        f"element_at(filter(transform(sequence(1, size(acc) + 1), k -> concat({name}, '_', k)), "
+        "element_at(filter(transform(sequence(1, size(acc) + 1), k -> concat(n, '_', k)), "
         "c -> NOT array_contains(acc, c)), 1)"
     )
-    return (
-        f"aggregate(coalesce({qualifiers}, array()), cast(array() AS ARRAY<STRING>), "
-        f"(acc, q) -> array_append(acc, CASE WHEN array_contains(acc, {name}) THEN {free} ELSE {name} END))"
+    fold = (
+        f"aggregate({names}, cast(array() AS ARRAY<STRING>), "
+        f"(acc, n) -> array_append(acc, CASE WHEN array_contains(acc, n) THEN {free} ELSE n END))"
     )
+    # Most events repeat no name; their names are final as they are, so the fold runs only when needed.
+    return f"CASE WHEN size(array_distinct({names})) = size({names}) THEN {names} ELSE {fold} END"
 
 
 def values_sql(qualifiers: str) -> str:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlog.functions.qualifiers import final_names_sql, sorted_object_json, values_sql
+from pitchlog.functions.qualifiers import final_names_sql, raw_names_sql, sorted_object_json, values_sql
 from pitchlog.functions.text import first_title
 from pitchlog.functions.variant import (
     as_type,
@@ -172,8 +172,9 @@ def parse_pages(pages: DataFrame, keep_html: bool = False) -> DataFrame:
         F.col(mcd + ".playerIdNameDictionary").alias("p_dict"),
         F.col(mcd + ".events").alias("events"),
     )
-    checked = fields.select(
-        "*",
+    # The checks sit inside a generator so that a later filter on the reason
+    # cannot be pushed below them and re-run every array pass a second time.
+    checks = F.struct(
         F.expr(f"coalesce(exists(events, e -> {missing_event}), false)").alias("_missing_event"),
         F.expr(f"NOT coalesce(forall(events, e -> {typed_event}), true)").alias("_bad_event_type"),
         F.expr("try_to_date(substr(start_date, 1, 10), 'yyyy-MM-dd')").alias("match_date"),
@@ -184,6 +185,7 @@ def parse_pages(pages: DataFrame, keep_html: bool = False) -> DataFrame:
             f"OR length({as_type('e.outcomeType.displayName', 'string')}) > {LABEL_MAX_CHARS}), false)"
         ).alias("_too_long"),
     )
+    checked = fields.select("*", F.explode(F.array(checks)).alias("_c")).select("*", "_c.*").drop("_c")
     reason = (
         F.when(F.col("_bad_encoding"), "bad_encoding")
         .when(F.col("_no_payload"), "no_payload")
@@ -256,7 +258,8 @@ def flatten_events(valid_pages: DataFrame, keep: list[str] | tuple[str, ...] = (
         F.expr(as_type("e.y", "double")).alias("start_y"),
         F.expr(as_type("e.endX", "double")).alias("end_x"),
         F.expr(as_type("e.endY", "double")).alias("end_y"),
-        F.expr(final_names_sql("e.qualifiers")).alias("q_names"),
+        F.expr(raw_names_sql("e.qualifiers")).alias("_raw_names"),
         F.expr(values_sql("e.qualifiers")).alias("q_values"),
     )
-    return rows.withColumn("qualifiers", sorted_object_json(F.col("q_names"), F.col("q_values")))
+    named = rows.withColumn("q_names", F.expr(final_names_sql("_raw_names"))).drop("_raw_names")
+    return named.withColumn("qualifiers", sorted_object_json(F.col("q_names"), F.col("q_values")))
