@@ -169,3 +169,26 @@ REJECT_REASONS = [
     "no_events",
     "too_long",
 ]
+
+# The page status report and the rejects table written by every load (partitioned by load_id).
+STATUS_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("match_id", T.IntegerType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("n_events", T.IntegerType()),
+        T.StructField("load_id", T.StringType()),
+    ]
+)
+REJECTS_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("match_id", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+        T.StructField("load_id", T.StringType()),
+    ]
+)
