@@ -75,6 +75,11 @@ def wide_columns_for(names: list[str]) -> dict[str, str]:
     """Column name per qualifier name; raises when two names land on one column."""
     if len(names) > MAX_QUALIFIER_COLUMNS:
         raise ValueError(f"{len(names)} distinct qualifier names exceed the wide layout's limit of {MAX_QUALIFIER_COLUMNS}")
+    by_lower: dict[str, str] = {}
+    for name in sorted(names):
+        other = by_lower.setdefault(name.lower(), name)
+        if other != name:
+            raise QualifierNameClash(f"qualifier names {other!r} and {name!r} differ only by case")
     by_column: dict[str, str] = {}
     for name in sorted(names):
         col = qualifier_column_name(name)
