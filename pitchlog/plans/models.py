@@ -108,7 +108,7 @@ def expected_goals(events: DataFrame) -> DataFrame:
     """Fit a logistic model of goal probability on all distinct shots and score each one."""
     d = distinct_events(events)
     shots = d.where(is_shot(F.col("event_type")) & F.col("start_x").isNotNull() & F.col("start_y").isNotNull())
-    shots = shot_features(shots).withColumn("label", (F.col("event_type") == GOAL_TYPE).cast("double"))
+    shots = shot_features(shots).withColumn("label", (F.col("event_type") == GOAL_TYPE).cast("double")).persist()
     feature_cols = [c for c in shots.columns if c.startswith("f_")]
     model = Pipeline(
         stages=[
@@ -128,19 +128,36 @@ def expected_goals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_mix(events: DataFrame, min_rows: int = 1) -> DataFrame:
-    """Per player: row count, mean start position and share of each event type (one column per type)."""
+    """Per player: row count, mean start position and share of each event type (one column per type).
+
+    Distinct rows are reduced once to (player, event type) counts, a table
+    bounded by players times the event-type vocabulary; shares and the type
+    list come from that small table.
+    """
     d = distinct_events(events).where(F.col("player_id").isNotNull() & F.col("event_type").isNotNull())
-    d = d.withColumn("player_id", F.col("player_id").cast("bigint"))
-    totals = d.groupBy("player_id").agg(
-        F.count(F.lit(1)).alias("n_events"), F.avg("start_x").alias("avg_x"), F.avg("start_y").alias("avg_y")
+    per_type = (
+        d.groupBy(F.col("player_id").cast("bigint").alias("player_id"), "event_type")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("start_x").alias("sx"),
+            F.count("start_x").alias("nx"),
+            F.sum("start_y").alias("sy"),
+            F.count("start_y").alias("ny"),
+        )
+        .persist()
     )
-    totals = totals.where(F.col("n_events") >= min_rows)
-    counts = d.groupBy("player_id").pivot("event_type").agg(F.count(F.lit(1))).na.fill(0)
-    types = [c for c in counts.columns if c != "player_id"]
-    mix = totals.join(counts, "player_id")
-    return mix.select(
-        "player_id", "n_events", "avg_x", "avg_y", *[(F.col(f"`{t}`") / F.col("n_events")).alias(f"share_{t}") for t in types]
+    types = sorted(r[0] for r in per_type.select("event_type").distinct().collect())
+    totals = per_type.groupBy("player_id").agg(
+        F.sum("n").alias("n_events"),
+        (F.sum("sx") / F.sum("nx")).alias("avg_x"),
+        (F.sum("sy") / F.sum("ny")).alias("avg_y"),
+        F.map_from_entries(F.collect_list(F.struct("event_type", "n"))).alias("_counts"),
     )
+    totals = totals.where(F.col("n_events") >= min_rows)
+    shares = [
+        (F.coalesce(F.try_element_at("_counts", F.lit(t)), F.lit(0)) / F.col("n_events")).alias(f"share_{t}") for t in types
+    ]
+    return totals.select("player_id", "n_events", "avg_x", "avg_y", *shares)
 
 
 def player_style_clusters(events: DataFrame, k: int = 6, min_rows: int = 50, seed: int = 7) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchlog.functions.qualifiers import has_key, normalize_object_json, object_map
 from pitchlog.functions.text import normalize_name_udf
+from pitchlog.operators.ordering import rank_within_group
 from pitchlog.schemas import (
     EXPORTED_EVENT_COLUMNS,
     FIXED_EVENT_COLUMNS,
@@ -108,42 +109,43 @@ def sample_events_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- results and standings
 
 
-def _zero(c: Column) -> Column:
-    return F.coalesce(c, F.lit(0))
-
-
 def match_results(distinct: DataFrame) -> DataFrame:
     """Goals for and against each team of each two-team match, own goals counted for the opponent.
 
+    One pass: the distinct rows are reduced per (match, team), then per match
+    to the short list of its team ids (bounded by the teams in one game);
+    only matches with exactly two named teams give rows.
     Output: match_id, team_id, team_name, match_date, goals_for, goals_against, opponent_id.
     """
-    named = distinct.where(F.col("team_name").isNotNull() & F.col("team_id").isNotNull())
-    teams = named.groupBy("match_id", "team_id").agg(F.max("team_name").alias("team_name"))
-    two = teams.groupBy("match_id").agg(F.count(F.lit(1)).alias("n")).where("n = 2").select("match_id")
-    teams = teams.join(two, "match_id", "left_semi")
-    dates = distinct.groupBy("match_id").agg(F.max("match_date").alias("match_date"))
-    goals = (
-        distinct.where(F.col("event_type") == GOAL_TYPE)
-        .withColumn("own", has_key(F.col("qualifiers"), "OwnGoal"))
-        .groupBy("match_id", "team_id")
-        .agg(F.count_if(~F.col("own")).alias("scored"), F.count_if(F.col("own")).alias("own_goals"))
-    )
-    opp = teams.select("match_id", F.col("team_id").alias("opponent_id"))
-    pairs = teams.join(opp, "match_id").where(F.col("team_id") != F.col("opponent_id"))
-    mine = goals.select("match_id", "team_id", F.col("scored").alias("my_scored"), F.col("own_goals").alias("my_own"))
-    theirs = goals.select(
-        "match_id", F.col("team_id").alias("opponent_id"), F.col("scored").alias("opp_scored"), F.col("own_goals").alias("opp_own")
-    )
-    joined = pairs.join(mine, ["match_id", "team_id"], "left").join(theirs, ["match_id", "opponent_id"], "left")
-    return joined.join(dates, "match_id", "left").select(
-        "match_id",
-        "team_id",
-        "team_name",
-        "match_date",
-        (_zero(F.col("my_scored")) + _zero(F.col("opp_own"))).cast("long").alias("goals_for"),
-        (_zero(F.col("opp_scored")) + _zero(F.col("my_own"))).cast("long").alias("goals_against"),
-        "opponent_id",
+    goal = F.col("event_type") == GOAL_TYPE
+    own = F.when(goal, has_key(F.col("qualifiers"), "OwnGoal")).otherwise(F.lit(False))
+    per_team = distinct.groupBy("match_id", "team_id").agg(
+        F.max("team_name").alias("team_name"),
+        F.count_if(goal & ~own).alias("scored"),
+        F.count_if(goal & own).alias("own_goals"),
+        F.max("match_date").alias("match_date"),
+    )
+    per_match = per_team.groupBy("match_id").agg(
+        F.max("match_date").alias("match_date"),
+        F.filter(
+            F.collect_list(F.struct("team_id", "team_name", "scored", "own_goals")),
+            lambda t: t["team_id"].isNotNull() & t["team_name"].isNotNull(),
+        ).alias("teams"),
     )
+    two = per_match.where(F.size("teams") == 2)
+
+    def side(me: int, other: int) -> Column:
+        a, b = F.col("teams")[me], F.col("teams")[other]
+        return F.struct(
+            a["team_id"].alias("team_id"),
+            a["team_name"].alias("team_name"),
+            (a["scored"] + b["own_goals"]).cast("long").alias("goals_for"),
+            (b["scored"] + a["own_goals"]).cast("long").alias("goals_against"),
+            b["team_id"].alias("opponent_id"),
+        )
+
+    rows = two.select("match_id", "match_date", F.inline(F.array(side(0, 1), side(1, 0))))
+    return rows.select("match_id", "team_id", "team_name", "match_date", "goals_for", "goals_against", "opponent_id")
 
 
 def match_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,18 +193,25 @@ def head_to_head_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def team_form(results: DataFrame, last_n: int = 5) -> DataFrame:
-    """Points per match and the points over each team's last ``last_n`` matches (date, then match id order)."""
-    dated = results.where(F.col("match_date").isNotNull()).withColumn(
-        "points", _points(F.col("goals_for"), F.col("goals_against")).cast("int")
+    """Points per match and the points over each team's last ``last_n`` matches (date, then match id order).
+
+    Each team's matches are numbered with a distributed running count; every
+    match then hands its points to itself and the next ``last_n - 1`` matches
+    of its team, so each output row gathers at most ``last_n`` rows and no
+    task holds a whole team.
+    """
+    dated = results.where(F.col("match_date").isNotNull()).select(
+        "team_id", "match_id", "match_date", _points(F.col("goals_for"), F.col("goals_against")).cast("int").alias("points")
     )
-    w = Window.partitionBy("team_id").orderBy("match_date", "match_id").rowsBetween(-(last_n - 1), 0)
-    return dated.select(
-        "team_id",
-        "match_id",
-        "match_date",
-        "points",
-        F.sum("points").over(w).cast("long").alias("form_points"),
-        F.count(F.lit(1)).over(w).cast("int").alias("form_matches"),
+    ranked = rank_within_group(dated, "team_id", ["match_date", "match_id"], "k")
+    spread = ranked.select(
+        "team_id", F.explode(F.sequence(F.col("k"), F.col("k") + (last_n - 1))).alias("k"), "points"
+    )
+    windows = spread.groupBy("team_id", "k").agg(
+        F.sum("points").cast("long").alias("form_points"), F.count(F.lit(1)).cast("int").alias("form_matches")
+    )
+    return ranked.join(windows, ["team_id", "k"]).select(
+        "team_id", "match_id", "match_date", "points", "form_points", "form_matches"
     )
 
 
