@@ -192,17 +192,35 @@ def head_to_head_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return head_to_head(match_results(_distinct(spark, tables_dir)))
 
 
+# Largest per-team match count sorted inside one window partition; beyond it the fan-out plan is used.
+FORM_WINDOW_MAX_ROWS = 2_000_000
+
+
 def team_form(results: DataFrame, last_n: int = 5) -> DataFrame:
     """Points per match and the points over each team's last ``last_n`` matches (date, then match id order).
 
-    Each team's matches are numbered with a distributed running count; every
-    match then hands its points to itself and the next ``last_n - 1`` matches
-    of its team, so each output row gathers at most ``last_n`` rows and no
-    task holds a whole team.
+    The largest team's match count is measured first. When it fits one task,
+    a window over each team's matches is used. Otherwise each team's matches
+    are numbered with a distributed running count and every match hands its
+    points to itself and the next ``last_n - 1`` matches of its team, so each
+    output row gathers at most ``last_n`` rows and no task holds a whole team.
     """
-    dated = results.where(F.col("match_date").isNotNull()).select(
-        "team_id", "match_id", "match_date", _points(F.col("goals_for"), F.col("goals_against")).cast("int").alias("points")
-    )
+    dated = (
+        results.where(F.col("match_date").isNotNull())
+        .select("team_id", "match_id", "match_date", _points(F.col("goals_for"), F.col("goals_against")).cast("int").alias("points"))
+        .persist()
+    )
+    largest = dated.groupBy("team_id").count().agg(F.max("count")).first()[0] or 0
+    if largest <= FORM_WINDOW_MAX_ROWS:
+        w = Window.partitionBy("team_id").orderBy("match_date", "match_id").rowsBetween(-(last_n - 1), 0)
+        return dated.select(
+            "team_id",
+            "match_id",
+            "match_date",
+            "points",
+            F.sum("points").over(w).cast("long").alias("form_points"),
+            F.count(F.lit(1)).over(w).cast("int").alias("form_matches"),
+        )
     ranked = rank_within_group(dated, "team_id", ["match_date", "match_id"], "k")
     spread = ranked.select(
         "team_id", F.explode(F.sequence(F.col("k"), F.col("k") + (last_n - 1))).alias("k"), "points"
