@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchlog.functions.qualifiers import object_map
+from pitchlog.operators.vocabulary import collect_vocabulary
 from pitchlog.plans.stored import distinct_events, is_shot, pass_links
 from pitchlog.schemas import GOAL_TYPE
 from pitchlog.sources import tables
@@ -146,7 +147,7 @@ def event_mix(events: DataFrame, min_rows: int = 1) -> DataFrame:
         )
         .persist()
     )
-    types = sorted(r[0] for r in per_type.select("event_type").distinct().collect())
+    types = collect_vocabulary(per_type.select("event_type"))
     totals = per_type.groupBy("player_id").agg(
         F.sum("n").alias("n_events"),
         (F.sum("sx") / F.sum("nx")).alias("avg_x"),

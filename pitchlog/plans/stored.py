@@ -377,6 +377,49 @@ def possession_chains_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def shot_sequences(distinct: DataFrame) -> DataFrame:
+    """The possession chain leading to each shot.
+
+    Chains are split as in possession chains (rows with a team, smallest id
+    of each group of copies, ordered by id within the match). For every shot:
+    its chain number, how many events and passes of its chain came before it,
+    and the minute and x position where the chain started.
+    """
+    d = distinct.where(F.col("team_id").isNotNull())
+    w = Window.partitionBy("match_id").orderBy("id")
+    marked = d.withColumn("_new", F.coalesce(F.lag("team_id").over(w) != F.col("team_id"), F.lit(True)).cast("int"))
+    chained = marked.withColumn("chain_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    in_chain = Window.partitionBy("match_id", "chain_no").orderBy("id")
+    before = in_chain.rowsBetween(Window.unboundedPreceding, -1)
+    first = in_chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    seq = chained.select(
+        "id",
+        "match_id",
+        "team_id",
+        "chain_no",
+        "event_type",
+        (F.row_number().over(in_chain) - 1).cast("int").alias("events_before"),
+        F.coalesce(F.sum((F.col("event_type") == PASS_TYPE).cast("int")).over(before), F.lit(0)).cast("int").alias("passes_before"),
+        F.first("minuto").over(first).alias("chain_start_minute"),
+        F.first("start_x").over(first).alias("chain_start_x"),
+    )
+    return seq.where(is_shot(F.col("event_type"))).select(
+        "id",
+        "match_id",
+        "team_id",
+        "chain_no",
+        "events_before",
+        "passes_before",
+        "chain_start_minute",
+        "chain_start_x",
+        (F.col("event_type") == GOAL_TYPE).alias("is_goal"),
+    )
+
+
+def shot_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shot_sequences(_distinct(spark, tables_dir))
+
+
 def pass_links(distinct: DataFrame) -> DataFrame:
     """Passer -> receiver counts: a successful pass received by the next event's player of the same team."""
     w = Window.partitionBy("match_id").orderBy("id")

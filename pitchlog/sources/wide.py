@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from pitchlog.functions.qualifiers import sorted_object_json
 from pitchlog.functions.text import qualifier_column_name, qualifier_name_of_column
+from pitchlog.operators.vocabulary import MAX_VOCABULARY as MAX_QUALIFIER_COLUMNS
 from pitchlog.schemas import FIXED_EVENT_COLUMNS, WIDE_FIXED_TYPES
 from pitchlog.sources.tables import read_parquet_or_empty
 
-# Upper bound on distinct qualifier names in one wide append; the vocabulary is a fixed list of a few hundred.
-MAX_QUALIFIER_COLUMNS = 5_000
-
 
 class QualifierNameClash(ValueError):
     """Two qualifier names map to the same wide column (they differ only by case)."""
