@@ -350,6 +350,42 @@ def duplicate_match_loads_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return per_match.where(F.col("copies") > 1)
 
 
+def player_heatmap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's distinct events per cell of a 10 x 10 grid of start positions, with the cell's share."""
+    d = _distinct(spark, tables_dir).where(
+        F.col("player_id").isNotNull() & F.col("start_x").isNotNull() & F.col("start_y").isNotNull()
+    )
+    cells = d.groupBy(
+        F.col("player_id").cast("bigint").alias("player_id"),
+        _grid_cell(F.col("start_x")).alias("cell_x"),
+        _grid_cell(F.col("start_y")).alias("cell_y"),
+    ).agg(F.count(F.lit(1)).alias("n_events"))
+    per_player = Window.partitionBy("player_id")
+    return cells.withColumn("share", F.col("n_events") / F.sum("n_events").over(per_player))
+
+
+def team_pass_length_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and team: passes by their PassLength qualifier (Short, Long, other or none) and the long share."""
+    d = _distinct(spark, tables_dir).where(
+        (F.col("event_type") == PASS_TYPE) & F.col("team_id").isNotNull() & F.col("match_date").isNotNull()
+    )
+    length = F.try_element_at(object_map(F.col("qualifiers")), F.lit("PassLength"))
+    agg = d.groupBy(season_of(F.col("match_date")).alias("season"), "team_id").agg(
+        F.count(F.lit(1)).alias("n_passes"),
+        F.count_if(length == "Short").alias("n_short"),
+        F.count_if(length == "Long").alias("n_long"),
+    )
+    return agg.select(
+        "season",
+        "team_id",
+        "n_passes",
+        "n_short",
+        "n_long",
+        (F.col("n_passes") - F.col("n_short") - F.col("n_long")).alias("n_other"),
+        (F.col("n_long") / F.col("n_passes")).alias("long_share"),
+    )
+
+
 # ---------------------------------------------------------------- sequences within a match
 
 
