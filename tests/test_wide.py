@@ -64,3 +64,17 @@ def test_wide_table_from_the_data_folds_back(spark, data_root):
         values = {qualifier_name_of_column(c): original[c] for c in wide.columns if c.startswith("q_") and original[c] is not None}
         assert json.loads(row["qualifiers"]) == values
     assert compact.where(F.col("qualifiers").isNull()).count() == 0
+
+
+def test_compact_table_round_trips_through_the_wide_layout(spark, data_root, tmp_path):
+    from pitchlog.functions.qualifiers import normalize_object_json
+    from pitchlog.plans.loads import build_wide_from_compact
+    from pitchlog.sources import tables
+
+    events = tables.match_events(spark, f"{data_root}/sf0.01").where(F.col("qualifiers").isNotNull())
+    wide = build_wide_from_compact(events, str(tmp_path / "wide"))
+    assert wide.count() == events.count()
+    back = wide_to_compact(wide).select("match_id", "event_type", "minuto", "qualifiers").withColumnRenamed("qualifiers", "back")
+    original = events.select("match_id", "event_type", "minuto", normalize_object_json(F.col("qualifiers")).alias("back"))
+    key = ["match_id", "event_type", "minuto", "back"]
+    assert sorted(map(tuple, back.select(*key).collect())) == sorted(map(tuple, original.select(*key).collect()))
