@@ -109,3 +109,22 @@ def test_store_lays_out_by_match_date(spark, tmp_path):
 def test_missing_store_reads_empty(spark, tmp_path):
     store = CompactStore(spark, str(tmp_path / "nothing-here"))
     assert store.read().count() == 0 and store.max_id() == 0
+
+
+def test_max_id_uses_the_watermark_and_survives_a_lost_one(spark, tmp_path):
+    store = _store(spark, tmp_path, stored_events(spark, [{"id": 5, "match_id": 1}]))
+    _load(spark, tmp_path, _pages(spark, [40, 41]), store)
+    top = store.own_rows().agg(F.max("id")).first()[0]
+    assert store.max_id() == top
+    store.record_watermark(3)
+    assert store.max_id() == top
+
+
+def test_stored_match_check_reads_batch_ids_as_a_pushed_filter(spark):
+    from pitchlog.operators.joins import stored_among
+
+    stored = stored_events(spark, [{"id": i, "match_id": m} for i, m in enumerate([1, 1, 2, 3, 9])])
+    batch = spark.createDataFrame([(1,), (3,), (None,), (4,)], "match_id INT")
+    assert sorted(r[0] for r in stored_among(stored, batch, "match_id").distinct().collect()) == [1, 3]
+    big = sorted(r[0] for r in stored_among(stored, batch, "match_id", max_pushed_keys=1).distinct().collect())
+    assert big == [1, 3]
