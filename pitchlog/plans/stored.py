@@ -30,6 +30,16 @@ from pitchlog.sources.wide import wide_to_compact
 NON_ID_COLUMNS = [c for c in EXPORTED_EVENT_COLUMNS if c != "id"]
 
 
+def write_distinct_events(events: DataFrame, path: str) -> DataFrame:
+    """Write the distinct rows once (laid out by match date) and return them read back.
+
+    Jobs over distinct rows accept this table directly, so a team running
+    many of them pays for the removal of repeated loads once.
+    """
+    distinct_events(events).repartition("match_id").write.mode("overwrite").partitionBy("match_date").parquet(path)
+    return events.sparkSession.read.parquet(path)
+
+
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per group of rows equal in every column but id: the smallest id and the group size."""
     return events.groupBy(*NON_ID_COLUMNS).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
@@ -240,8 +250,9 @@ def team_form_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- per team / player / match counts
 
 
-def team_match_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = _distinct(spark, tables_dir).where(F.col("team_id").isNotNull())
+def team_match_stats(distinct: DataFrame) -> DataFrame:
+    """Per match and team (foreign team ids included): events, passes, successful passes, shots, goals."""
+    d = distinct.where(F.col("team_id").isNotNull())
     passes = F.col("event_type") == PASS_TYPE
     return d.groupBy("match_id", "team_id").agg(
         F.max("team_name").alias("team_name"),
@@ -253,16 +264,26 @@ def team_match_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def player_pass_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = _distinct(spark, tables_dir).where(F.col("player_id").isNotNull() & (F.col("event_type") == PASS_TYPE))
+def team_match_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return team_match_stats(_distinct(spark, tables_dir))
+
+
+def player_pass_accuracy(distinct: DataFrame) -> DataFrame:
+    """Pass completion per player id over all matches (names are not used)."""
+    d = distinct.where(F.col("player_id").isNotNull() & (F.col("event_type") == PASS_TYPE))
     agg = d.groupBy(F.col("player_id").cast("bigint").alias("player_id")).agg(
         F.count(F.lit(1)).alias("n_passes"), F.count_if(F.col("outcome") == SUCCESSFUL).alias("n_successful")
     )
     return agg.withColumn("accuracy", F.col("n_successful") / F.col("n_passes"))
 
 
-def player_season_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = _distinct(spark, tables_dir).where(F.col("player_id").isNotNull() & F.col("match_date").isNotNull())
+def player_pass_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_pass_accuracy(_distinct(spark, tables_dir))
+
+
+def player_season_totals(distinct: DataFrame) -> DataFrame:
+    """Per player and season (July to June): matches, events, passes, shots and goals."""
+    d = distinct.where(F.col("player_id").isNotNull() & F.col("match_date").isNotNull())
     return d.groupBy(F.col("player_id").cast("bigint").alias("player_id"), season_of(F.col("match_date")).alias("season")).agg(
         F.countDistinct("match_id").alias("n_matches"),
         F.count(F.lit(1)).alias("n_events"),
@@ -272,13 +293,18 @@ def player_season_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def player_season_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_season_totals(_distinct(spark, tables_dir))
+
+
 def _grid_cell(c: Column) -> Column:
     """Cell 0..9 of a 0-100 coordinate on a ten-cell axis; 100 falls in cell 9."""
     return F.least(F.greatest(F.floor(c / 10), F.lit(0)), F.lit(9)).cast("int")
 
 
-def shot_zones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = _distinct(spark, tables_dir).where(
+def shot_zones(distinct: DataFrame) -> DataFrame:
+    """Shots, goals and conversion rate per cell of a 10 x 10 grid of shot positions."""
+    d = distinct.where(
         is_shot(F.col("event_type")) & F.col("start_x").isNotNull() & F.col("start_y").isNotNull()
     )
     agg = d.groupBy(_grid_cell(F.col("start_x")).alias("cell_x"), _grid_cell(F.col("start_y")).alias("cell_y")).agg(
@@ -287,8 +313,13 @@ def shot_zones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.withColumn("conversion", F.col("n_goals") / F.col("n_shots"))
 
 
-def event_type_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = _distinct(spark, tables_dir)
+def shot_zones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shot_zones(_distinct(spark, tables_dir))
+
+
+def event_type_summary(distinct: DataFrame) -> DataFrame:
+    """Per event type and code (nulls grouped): events, successful events and matches."""
+    d = distinct
     return d.groupBy("event_type", "event_value").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(F.col("outcome") == SUCCESSFUL).alias("n_successful"),
@@ -296,16 +327,26 @@ def event_type_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def goals_by_minute_band_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = _distinct(spark, tables_dir).where((F.col("event_type") == GOAL_TYPE) & F.col("minuto").isNotNull())
+def event_type_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return event_type_summary(_distinct(spark, tables_dir))
+
+
+def goals_by_minute_band(distinct: DataFrame) -> DataFrame:
+    """Goals and own goals per fifteen-minute band; band 6 holds minute 90 and later."""
+    d = distinct.where((F.col("event_type") == GOAL_TYPE) & F.col("minuto").isNotNull())
     band = F.least(F.floor(F.col("minuto") / 15), F.lit(6)).cast("int")
     return d.groupBy(band.alias("band")).agg(
         F.count(F.lit(1)).alias("n_goals"), F.count_if(has_key(F.col("qualifiers"), "OwnGoal")).alias("n_own_goals")
     )
 
 
-def key_pass_leaders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = _distinct(spark, tables_dir).where((F.col("event_type") == PASS_TYPE) & F.col("player_id").isNotNull())
+def goals_by_minute_band_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return goals_by_minute_band(_distinct(spark, tables_dir))
+
+
+def key_pass_leaders(distinct: DataFrame) -> DataFrame:
+    """Key passes and assists per player (exact qualifier keys; suffixed keys do not count)."""
+    d = distinct.where((F.col("event_type") == PASS_TYPE) & F.col("player_id").isNotNull())
     keys = d.select("player_id", F.map_keys(object_map(F.col("qualifiers"))).alias("k"))
     agg = keys.groupBy(F.col("player_id").cast("bigint").alias("player_id")).agg(
         F.count_if(F.coalesce(F.array_contains("k", "KeyPass"), F.lit(False))).alias("key_passes"),
@@ -314,15 +355,25 @@ def key_pass_leaders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.where((F.col("key_passes") > 0) | (F.col("assists") > 0))
 
 
-def player_match_span_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = _distinct(spark, tables_dir).where(F.col("player_id").isNotNull())
+def key_pass_leaders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return key_pass_leaders(_distinct(spark, tables_dir))
+
+
+def player_match_span(distinct: DataFrame) -> DataFrame:
+    """Per player and match: events and the first and last minute with an event."""
+    d = distinct.where(F.col("player_id").isNotNull())
     return d.groupBy("match_id", F.col("player_id").cast("bigint").alias("player_id")).agg(
         F.count(F.lit(1)).alias("n_events"), F.min("minuto").alias("first_minute"), F.max("minuto").alias("last_minute")
     )
 
 
-def player_team_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = _distinct(spark, tables_dir).where(F.col("player_id").isNotNull() & F.col("team_id").isNotNull())
+def player_match_span_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_match_span(_distinct(spark, tables_dir))
+
+
+def player_team_history(distinct: DataFrame) -> DataFrame:
+    """Teams each player appeared for, with matches and first and last match dates."""
+    d = distinct.where(F.col("player_id").isNotNull() & F.col("team_id").isNotNull())
     return d.groupBy(F.col("player_id").cast("bigint").alias("player_id"), "team_id").agg(
         F.countDistinct("match_id").alias("n_matches"),
         F.min("match_date").alias("first_date"),
@@ -330,8 +381,13 @@ def player_team_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def match_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = _distinct(spark, tables_dir)
+def player_team_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_team_history(_distinct(spark, tables_dir))
+
+
+def match_summary(distinct: DataFrame) -> DataFrame:
+    """One line per match: date, events, players, named teams, last minute and load copies."""
+    d = distinct
     return d.groupBy("match_id").agg(
         F.max("match_date").alias("match_date"),
         F.count(F.lit(1)).alias("n_events"),
@@ -342,17 +398,26 @@ def match_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def duplicate_match_loads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = _distinct(spark, tables_dir)
+def match_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match_summary(_distinct(spark, tables_dir))
+
+
+def duplicate_match_loads(distinct: DataFrame) -> DataFrame:
+    """Matches with repeated loads: rows, distinct rows and the largest number of copies."""
+    d = distinct
     per_match = d.groupBy("match_id").agg(
         F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"), F.max("copies").alias("copies")
     )
     return per_match.where(F.col("copies") > 1)
 
 
-def player_heatmap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def duplicate_match_loads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duplicate_match_loads(_distinct(spark, tables_dir))
+
+
+def player_heatmap(distinct: DataFrame) -> DataFrame:
     """Each player's distinct events per cell of a 10 x 10 grid of start positions, with the cell's share."""
-    d = _distinct(spark, tables_dir).where(
+    d = distinct.where(
         F.col("player_id").isNotNull() & F.col("start_x").isNotNull() & F.col("start_y").isNotNull()
     )
     cells = d.groupBy(
@@ -364,9 +429,13 @@ def player_heatmap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.withColumn("share", F.col("n_events") / F.sum("n_events").over(per_player))
 
 
-def team_pass_length_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def player_heatmap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_heatmap(_distinct(spark, tables_dir))
+
+
+def team_pass_length_mix(distinct: DataFrame) -> DataFrame:
     """Per season and team: passes by their PassLength qualifier (Short, Long, other or none) and the long share."""
-    d = _distinct(spark, tables_dir).where(
+    d = distinct.where(
         (F.col("event_type") == PASS_TYPE) & F.col("team_id").isNotNull() & F.col("match_date").isNotNull()
     )
     length = F.try_element_at(object_map(F.col("qualifiers")), F.lit("PassLength"))
@@ -386,20 +455,20 @@ def team_pass_length_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- sequences within a match
+def team_pass_length_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return team_pass_length_mix(_distinct(spark, tables_dir))
 
 
-def _ordered_in_match(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct rows (smallest id) of each match; windows below order them by id.
+# ---------------------------------------------------------------- sequences within a match
 
-    A match's rows are bounded by the events of one game, so one window
-    partition per match stays small whatever the table's size.
-    """
-    return _distinct(spark, tables_dir)
 
+# Jobs below order a match's distinct rows by id in windows partitioned by match:
+# a match holds one game's events once copies are removed, so each window partition stays small.
 
-def possession_chains_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = _ordered_in_match(spark, tables_dir).where(F.col("team_id").isNotNull())
+
+def possession_chains(distinct: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive events by one team within a match, in id order."""
+    d = distinct.where(F.col("team_id").isNotNull())
     w = Window.partitionBy("match_id").orderBy("id")
     marked = d.withColumn("_new", F.coalesce(F.lag("team_id").over(w) != F.col("team_id"), F.lit(True)).cast("int"))
     chained = marked.withColumn("chain_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
@@ -413,6 +482,10 @@ def possession_chains_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def possession_chains_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return possession_chains(_distinct(spark, tables_dir))
+
+
 def shot_sequences(distinct: DataFrame) -> DataFrame:
     """The possession chain leading to each shot.
 
@@ -485,11 +558,12 @@ def pass_links(distinct: DataFrame) -> DataFrame:
 
 
 def pass_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pass_links(_ordered_in_match(spark, tables_dir))
+    return pass_links(_distinct(spark, tables_dir))
 
 
-def event_pair_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = _ordered_in_match(spark, tables_dir).where(F.col("event_type").isNotNull())
+def event_pair_counts(distinct: DataFrame) -> DataFrame:
+    """How often one event type directly follows another within a match (id order)."""
+    d = distinct.where(F.col("event_type").isNotNull())
     w = Window.partitionBy("match_id").orderBy("id")
     pairs = d.select("event_type", F.lead("event_type").over(w).alias("next_event_type")).where(
         F.col("next_event_type").isNotNull()
@@ -497,6 +571,10 @@ def event_pair_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.groupBy("event_type", "next_event_type").agg(F.count(F.lit(1)).alias("n"))
 
 
+def event_pair_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return event_pair_counts(_distinct(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- qualifiers
 
 
@@ -517,12 +595,17 @@ def qualifier_first_seen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def qualifier_value_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = _distinct(spark, tables_dir)
+def qualifier_value_counts(distinct: DataFrame) -> DataFrame:
+    """How often each qualifier name takes each value (values compared as text)."""
+    d = distinct
     pairs = d.select(F.explode(object_map(F.col("qualifiers"))).alias("name", "value"))
     return pairs.groupBy("name", "value").agg(F.count(F.lit(1)).alias("n_events"))
 
 
+def qualifier_value_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qualifier_value_counts(_distinct(spark, tables_dir))
+
+
 def top_qualifier_names_approx_job(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The n most used qualifier names with their row counts.
 
