@@ -188,19 +188,27 @@ SIMILAR_TOP_K = 5
 BLOCK_ROWS = 2_000
 
 
+def _best_k(ids_from, ids_to, sims, k):
+    """For each row, the k best columns by similarity then smaller id, skipping a row's own id."""
+    out = []
+    sims = np.where(ids_from[:, None] == ids_to[None, :], -np.inf, sims)
+    for i, pid in enumerate(ids_from):
+        order = np.lexsort((ids_to, -sims[i]))
+        chosen = [j for j in order[: k + 1] if np.isfinite(sims[i, j])][:k]
+        out.extend((int(pid), int(ids_to[j]), float(sims[i, j])) for j in chosen)
+    return out
+
+
 def _top_k_block_pair(pdf_iter, k: int):
+    """Candidates of one unordered pair of blocks: each side's k best in the other (both ways)."""
     for pdf in pdf_iter:
         out = []
         for _, row in pdf.iterrows():
             a_ids, b_ids = np.asarray(row["a_ids"]), np.asarray(row["b_ids"])
-            a, b = np.vstack(row["a_vecs"]), np.vstack(row["b_vecs"])
-            sims = a @ b.T
-            same = a_ids[:, None] == b_ids[None, :]
-            sims = np.where(same, -np.inf, sims)
-            for i, pid in enumerate(a_ids):
-                order = np.lexsort((b_ids, -sims[i]))
-                chosen = [j for j in order[: k + 1] if np.isfinite(sims[i, j])][:k]
-                out.extend((int(pid), int(b_ids[j]), float(sims[i, j])) for j in chosen)
+            sims = np.vstack(row["a_vecs"]) @ np.vstack(row["b_vecs"]).T
+            out.extend(_best_k(a_ids, b_ids, sims, k))
+            if row["a_block"] != row["b_block"]:
+                out.extend(_best_k(b_ids, a_ids, sims.T, k))
         yield pd.DataFrame(out, columns=["player_id", "other_player_id", "similarity"])
 
 
@@ -208,10 +216,11 @@ def similar_players(events: DataFrame, min_rows: int = 200, k: int = SIMILAR_TOP
     """For each player with at least ``min_rows`` distinct rows, the k most similar others by
     cosine similarity of event-type shares (ties to the smaller id).
 
-    Exact: players are split into blocks of at most BLOCK_ROWS; every pair of
-    blocks meets once in one task, which multiplies the two unit-vector
-    blocks and keeps only each player's k best. No per-pair rows are ever
-    materialised, and the final merge sees at most k candidates per block.
+    Exact: players are split into blocks of about BLOCK_ROWS; every unordered
+    pair of blocks meets once in one task, which multiplies the two
+    unit-vector blocks and keeps only each player's k best in the other
+    block, both ways. No per-pair rows are ever materialised, and the final
+    merge sees at most k candidates per block.
     """
     mix = event_mix(events, min_rows)
     share_cols = [c for c in mix.columns if c.startswith("share_")]
@@ -225,10 +234,10 @@ def similar_players(events: DataFrame, min_rows: int = 200, k: int = SIMILAR_TOP
         .groupBy("block")
         .agg(F.collect_list("player_id").alias("ids"), F.collect_list("v").alias("vecs"))
     )
-    partners = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)).cast("array<bigint>"))
+    partners = F.explode(F.sequence(F.col("block"), F.lit(n_blocks - 1).cast("bigint")))
     left = blocks.select(F.col("block").alias("a_block"), F.col("ids").alias("a_ids"), F.col("vecs").alias("a_vecs"), partners.alias("b_block"))
     right = blocks.select(F.col("block").alias("b_block"), F.col("ids").alias("b_ids"), F.col("vecs").alias("b_vecs"))
-    pairs = left.join(right, "b_block").repartition(max(1, n_blocks * n_blocks))
+    pairs = left.join(right, "b_block").repartition(max(1, n_blocks * (n_blocks + 1) // 2))
     candidates = pairs.mapInPandas(
         lambda it: _top_k_block_pair(it, k), "player_id BIGINT, other_player_id BIGINT, similarity DOUBLE"
     )
