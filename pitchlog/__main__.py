@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
-    parser.add_argument("--write", help="also write the result as Parquet to this path")
+    parser.add_argument("--write", help="also write the result as Parquet to this new path (never replaced)")
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     result = registry[args.job](spark, args.tables_dir)
     if args.write:
-        result.write.mode("overwrite").parquet(args.write)
+        result.write.mode("errorifexists").parquet(args.write)
     if args.show:
         result.show(args.show, truncate=80)
     return 0

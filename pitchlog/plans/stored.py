@@ -34,9 +34,10 @@ def write_distinct_events(events: DataFrame, path: str) -> DataFrame:
     """Write the distinct rows once (laid out by match date) and return them read back.
 
     Jobs over distinct rows accept this table directly, so a team running
-    many of them pays for the removal of repeated loads once.
+    many of them pays for the removal of repeated loads once. An existing
+    ``path`` is never replaced: the write fails instead.
     """
-    distinct_events(events).repartition("match_id").write.mode("overwrite").partitionBy("match_date").parquet(path)
+    distinct_events(events).repartition("match_id").write.mode("errorifexists").partitionBy("match_date").parquet(path)
     return events.sparkSession.read.parquet(path)
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchlog.plans.loads import load_compact
 from pitchlog.sources.store import CompactStore
@@ -60,17 +61,34 @@ def run_inbox_stream(pages_stream: DataFrame, store: CompactStore, paths: InboxP
     return writer.start()
 
 
+COUNTS_SCHEMA = T.StructType(
+    [T.StructField("status", T.StringType()), T.StructField("n_pages", T.LongType()), T.StructField("epoch", T.LongType())]
+)
+
+
+def latest_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The newest snapshot of the running status counts."""
+    snapshots = read_parquet_or_empty(spark, counts_path, COUNTS_SCHEMA)
+    newest = snapshots.agg(F.max("epoch")).first()[0]
+    return snapshots.where(F.col("epoch") == F.lit(newest)).select("status", "n_pages")
+
+
 def status_counts_stream(spark: SparkSession, status_path: str, counts_path: str, checkpoint: str, status_schema):
     """Running page counts per status over the status report as it grows.
 
     Each file name counts once (its first report), kept in the stream's
-    state; the complete counts overwrite ``counts_path`` after every batch.
+    state. After every batch the complete counts are appended to
+    ``counts_path`` as one snapshot tagged with the batch's epoch (an epoch
+    already written is not written again); ``latest_counts`` reads the
+    newest snapshot.
     """
     reports = spark.readStream.schema(status_schema).parquet(status_path)
     counts = reports.dropDuplicates(["file_name"]).groupBy("status").agg(F.count(F.lit(1)).alias("n_pages"))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_path)
+        known = read_parquet_or_empty(batch.sparkSession, counts_path, COUNTS_SCHEMA)
+        if known.where(F.col("epoch") == epoch_id).limit(1).count() == 0:
+            batch.select("status", "n_pages", F.lit(epoch_id).cast("long").alias("epoch")).write.mode("append").parquet(counts_path)
 
     return (
         counts.writeStream.outputMode("complete")
