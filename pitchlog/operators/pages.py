@@ -47,14 +47,19 @@ def pages_to_load(pages: DataFrame) -> DataFrame:
     return spread(kept).withColumn("file_name", F.substring_index("path", "/", -1))
 
 
+# Splits per core when page rows are spread: pages differ in size by orders of
+# magnitude, so a few splits per core keep one large page from setting the pace.
+SPLITS_PER_CORE = 4
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least the cluster's parallelism when the scan produced fewer splits.
+    """Spread rows over the cluster when the scan produced fewer splits than it has cores.
 
     Large page tables arrive in many files and are left as they are; a scan
     of a few big row groups would otherwise parse all pages in one task.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= (min_partitions or cores):
         return df
-    return df.repartition(target)
+    return df.repartition(min_partitions or cores * SPLITS_PER_CORE)
