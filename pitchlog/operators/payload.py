@@ -40,12 +40,15 @@ def decode_html(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
 
 
-def _payload_text_sql(html: str) -> str:
-    marker = f"regexp_instr({html}, '{PAYLOAD_MARKER_REGEX.replace(chr(92), chr(92) * 2)}')"
-    return (
-        f"CASE WHEN {marker} > 0 AND locate('{{', {html}, {marker}) > 0 "
-        f"THEN substr({html}, locate('{{', {html}, {marker})) END"
-    )
+def with_payload_text(pages: DataFrame) -> DataFrame:
+    """Add ``payload``: the page text from the first '{' after the first payload marker; null without one.
+
+    The marker and brace positions are found once per page, each a single
+    scan of the page text.
+    """
+    marked = pages.withColumn("_marker", F.regexp_instr(F.col("html"), F.lit(PAYLOAD_MARKER_REGEX)))
+    braced = marked.withColumn("_brace", F.expr("CASE WHEN _marker > 0 THEN locate('{', html, _marker) ELSE 0 END"))
+    return braced.withColumn("payload", F.expr("CASE WHEN _brace > 0 THEN substr(html, _brace) END")).drop("_marker", "_brace")
 
 
 def _event_checks():
@@ -101,7 +104,7 @@ def parse_pages(pages: DataFrame, keep_html: bool = False) -> DataFrame:
     """
     if "html" not in pages.columns:
         pages = pages.withColumn("html", decode_html(F.col("content")))
-    text = pages.withColumn("payload", F.expr(_payload_text_sql("html")))
+    text = with_payload_text(pages)
     parsed = text.select(
         "*",
         F.explode(F.array(F.from_json("payload", PAYLOAD_DDL, PAYLOAD_JSON_OPTIONS))).alias("p"),
@@ -149,7 +152,7 @@ def parse_pages(pages: DataFrame, keep_html: bool = False) -> DataFrame:
             f"forall(map_values({mcd}.playerIdNameDictionary), v -> {str_or_null('v')})",
         ]
     )
-    match_id_v = f"CASE WHEN _corrupt THEN _syntax.matchId ELSE p.matchId END"
+    match_id_v = "CASE WHEN _corrupt THEN _syntax.matchId ELSE p.matchId END"
     fields = staged.select(
         "path",
         "file_name",
