@@ -22,6 +22,7 @@ TITLE_MAX_CHARS = 180
 
 
 def decode_basic_entities(col: Column) -> Column:
+    """Decode &lt; &gt; &quot; &#39; and &amp; in one pass."""
     for entity, char in _ENTITIES:
         col = F.replace(col, F.lit(entity), F.lit(char))
     return col
@@ -42,6 +43,7 @@ def clean_title(title: Column) -> Column:
 
 
 def page_file_name(match_id: Column, title: Column) -> Column:
+    """'<match id> - <cleaned title>.html'."""
     return F.concat(match_id.cast("string"), F.lit(" - "), clean_title(title), F.lit(".html"))
 
 
@@ -58,6 +60,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @F.pandas_udf(T.StringType())
 def normalize_name_udf(names: pd.Series) -> pd.Series:
+    """Vectorised normalize_name over a column of names."""
     return names.map(normalize_name, na_action="ignore")
 
 

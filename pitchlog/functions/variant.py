@@ -21,10 +21,12 @@ def given(v: str) -> str:
 
 
 def is_int(v: str) -> str:
+    """The value is a JSON integer."""
     return f"(schema_of_variant({v}) IN {_INTS})"
 
 
 def is_str(v: str) -> str:
+    """The value is a JSON string."""
     return f"(schema_of_variant({v}) = 'STRING')"
 
 
@@ -42,6 +44,7 @@ def num_or_null(v: str) -> str:
 
 
 def str_or_null(v: str) -> str:
+    """Absent, JSON null or a JSON string."""
     return f"coalesce(schema_of_variant({v}) IN ('STRING', 'VOID'), true)"
 
 

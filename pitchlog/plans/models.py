@@ -62,6 +62,7 @@ def pass_network_rank(links: DataFrame) -> DataFrame:
 
 
 def pass_network_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of each team's players in its pass network over all stored matches."""
     return pass_network_rank(pass_links(distinct_events(tables.match_events(spark, tables_dir))))
 
 
@@ -122,6 +123,7 @@ def expected_goals(events: DataFrame) -> DataFrame:
 
 
 def expected_goals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goal probability of every distinct stored shot from a model fitted on all of them."""
     return expected_goals(tables.match_events(spark, tables_dir))
 
 
@@ -179,6 +181,7 @@ def player_style_clusters(events: DataFrame, k: int = 6, min_rows: int = 50, see
 
 
 def player_style_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Playing-style cluster of each regular player from event-type mix and position."""
     return player_style_clusters(tables.match_events(spark, tables_dir))
 
 
@@ -247,4 +250,5 @@ def similar_players(events: DataFrame, min_rows: int = 200, k: int = SIMILAR_TOP
 
 
 def similar_players_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each player with at least 200 distinct rows, the five most similar by event-type mix."""
     return similar_players(tables.match_events(spark, tables_dir))

@@ -55,6 +55,7 @@ def _distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def is_shot(col: Column) -> Column:
+    """True for the event types that are shots (missed, off the post, saved, goal)."""
     return col.isin(*SHOT_TYPES)
 
 
@@ -90,6 +91,7 @@ def team_short_passes(events: DataFrame, team: str | None) -> DataFrame:
 
 
 def team_short_passes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player and minute of every successful short pass by the team with the most stored rows."""
     events = _events(spark, tables_dir)
     return team_short_passes(events, most_active_team(events))
 
@@ -105,6 +107,7 @@ def latest_matches(events: DataFrame, n: int = 10) -> DataFrame:
 
 
 def latest_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most recent stored (match, date) groups with the smallest and largest team name."""
     return latest_matches(_events(spark, tables_dir))
 
 
@@ -114,6 +117,7 @@ def sample_events_by_type(events: DataFrame, event_type: str = PASS_TYPE, n: int
 
 
 def sample_events_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 1,000 stored passes in (match_id, id) order, every column as stored."""
     return sample_events_by_type(_events(spark, tables_dir))
 
 
@@ -160,6 +164,7 @@ def match_results(distinct: DataFrame) -> DataFrame:
 
 
 def match_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goals for and against each team of each stored two-team match."""
     return match_results(_distinct(spark, tables_dir)).drop("opponent_id")
 
 
@@ -168,6 +173,7 @@ def _points(gf: Column, ga: Column) -> Column:
 
 
 def league_table(results: DataFrame) -> DataFrame:
+    """Season standings per team from match results: played, won, drawn, lost, goals and points."""
     dated = results.where(F.col("match_date").isNotNull()).withColumn("season", season_of(F.col("match_date")))
     won = F.col("goals_for") > F.col("goals_against")
     drawn = F.col("goals_for") == F.col("goals_against")
@@ -184,10 +190,12 @@ def league_table(results: DataFrame) -> DataFrame:
 
 
 def league_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season standings per team over all stored matches with a date."""
     return league_table(match_results(_distinct(spark, tables_dir)))
 
 
 def head_to_head(results: DataFrame) -> DataFrame:
+    """Record of every pair of teams that met: matches, wins each, draws and goals each."""
     a_side = results.where(F.col("team_id") < F.col("opponent_id"))
     return a_side.groupBy(F.col("team_id").alias("team_a"), F.col("opponent_id").alias("team_b")).agg(
         F.count(F.lit(1)).alias("matches"),
@@ -200,6 +208,7 @@ def head_to_head(results: DataFrame) -> DataFrame:
 
 
 def head_to_head_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record of every pair of teams that met in the stored matches."""
     return head_to_head(match_results(_distinct(spark, tables_dir)))
 
 
@@ -245,6 +254,7 @@ def team_form(results: DataFrame, last_n: int = 5) -> DataFrame:
 
 
 def team_form_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's points per match and over its last five matches."""
     return team_form(match_results(_distinct(spark, tables_dir)))
 
 
@@ -266,6 +276,7 @@ def team_match_stats(distinct: DataFrame) -> DataFrame:
 
 
 def team_match_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match and team (foreign team ids included): events, passes, successful passes, shots, goals."""
     return team_match_stats(_distinct(spark, tables_dir))
 
 
@@ -279,6 +290,7 @@ def player_pass_accuracy(distinct: DataFrame) -> DataFrame:
 
 
 def player_pass_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pass completion per player id over all matches (names are not used)."""
     return player_pass_accuracy(_distinct(spark, tables_dir))
 
 
@@ -295,6 +307,7 @@ def player_season_totals(distinct: DataFrame) -> DataFrame:
 
 
 def player_season_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player and season (July to June): matches, events, passes, shots and goals."""
     return player_season_totals(_distinct(spark, tables_dir))
 
 
@@ -315,6 +328,7 @@ def shot_zones(distinct: DataFrame) -> DataFrame:
 
 
 def shot_zones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shots, goals and conversion rate per cell of a 10 x 10 grid of shot positions."""
     return shot_zones(_distinct(spark, tables_dir))
 
 
@@ -329,6 +343,7 @@ def event_type_summary(distinct: DataFrame) -> DataFrame:
 
 
 def event_type_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event type and code (nulls grouped): events, successful events and matches."""
     return event_type_summary(_distinct(spark, tables_dir))
 
 
@@ -342,6 +357,7 @@ def goals_by_minute_band(distinct: DataFrame) -> DataFrame:
 
 
 def goals_by_minute_band_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goals and own goals per fifteen-minute band; band 6 holds minute 90 and later."""
     return goals_by_minute_band(_distinct(spark, tables_dir))
 
 
@@ -357,6 +373,7 @@ def key_pass_leaders(distinct: DataFrame) -> DataFrame:
 
 
 def key_pass_leaders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key passes and assists per player (exact qualifier keys; suffixed keys do not count)."""
     return key_pass_leaders(_distinct(spark, tables_dir))
 
 
@@ -369,6 +386,7 @@ def player_match_span(distinct: DataFrame) -> DataFrame:
 
 
 def player_match_span_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player and match: events and the first and last minute with an event."""
     return player_match_span(_distinct(spark, tables_dir))
 
 
@@ -383,6 +401,7 @@ def player_team_history(distinct: DataFrame) -> DataFrame:
 
 
 def player_team_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teams each player appeared for, with matches and first and last match dates."""
     return player_team_history(_distinct(spark, tables_dir))
 
 
@@ -400,6 +419,7 @@ def match_summary(distinct: DataFrame) -> DataFrame:
 
 
 def match_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One line per match: date, events, players, named teams, last minute and load copies."""
     return match_summary(_distinct(spark, tables_dir))
 
 
@@ -413,6 +433,7 @@ def duplicate_match_loads(distinct: DataFrame) -> DataFrame:
 
 
 def duplicate_match_loads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches with repeated loads: rows, distinct rows and the largest number of copies."""
     return duplicate_match_loads(_distinct(spark, tables_dir))
 
 
@@ -431,6 +452,7 @@ def player_heatmap(distinct: DataFrame) -> DataFrame:
 
 
 def player_heatmap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's distinct events per cell of a 10 x 10 grid of start positions, with the cell's share."""
     return player_heatmap(_distinct(spark, tables_dir))
 
 
@@ -457,6 +479,7 @@ def team_pass_length_mix(distinct: DataFrame) -> DataFrame:
 
 
 def team_pass_length_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and team: passes by their PassLength qualifier (Short, Long, other or none) and the long share."""
     return team_pass_length_mix(_distinct(spark, tables_dir))
 
 
@@ -484,6 +507,7 @@ def possession_chains(distinct: DataFrame) -> DataFrame:
 
 
 def possession_chains_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maximal runs of consecutive events by one team within a match, in id order."""
     return possession_chains(_distinct(spark, tables_dir))
 
 
@@ -527,6 +551,7 @@ def shot_sequences(distinct: DataFrame) -> DataFrame:
 
 
 def shot_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The possession chain leading to each shot."""
     return shot_sequences(_distinct(spark, tables_dir))
 
 
@@ -559,6 +584,7 @@ def pass_links(distinct: DataFrame) -> DataFrame:
 
 
 def pass_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passer -> receiver counts: a successful pass received by the next event's player of the same team."""
     return pass_links(_distinct(spark, tables_dir))
 
 
@@ -573,6 +599,7 @@ def event_pair_counts(distinct: DataFrame) -> DataFrame:
 
 
 def event_pair_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often one event type directly follows another within a match (id order)."""
     return event_pair_counts(_distinct(spark, tables_dir))
 
 
@@ -584,10 +611,12 @@ def _keys(events: DataFrame) -> DataFrame:
 
 
 def qualifier_vocabulary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct qualifier names used in each stored match, as the stored objects spell them."""
     return _keys(_events(spark, tables_dir)).select("match_id", "name").distinct()
 
 
 def qualifier_first_seen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last date, matches and rows of each stored qualifier name (repeats counted)."""
     return _keys(_events(spark, tables_dir)).groupBy("name").agg(
         F.min("match_date").alias("first_date"),
         F.max("match_date").alias("last_date"),
@@ -604,6 +633,7 @@ def qualifier_value_counts(distinct: DataFrame) -> DataFrame:
 
 
 def qualifier_value_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each qualifier name takes each value (values compared as text)."""
     return qualifier_value_counts(_distinct(spark, tables_dir))
 
 
@@ -622,11 +652,13 @@ def top_qualifier_names_approx_job(spark: SparkSession, tables_dir: str, n: int
 
 
 def approx_distinct_players_per_team_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct players with an event, per team (HyperLogLog, 1 % error target)."""
     e = _events(spark, tables_dir).where(F.col("team_id").isNotNull())
     return e.groupBy("team_id").agg(F.approx_count_distinct("player_id", 0.01).cast("double").alias("n_players"))
 
 
 def approx_coordinate_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of start coordinates per event type."""
     e = _events(spark, tables_dir).where(F.col("event_type").isNotNull())
     q = F.array(F.lit(0.5), F.lit(0.9))
     agg = e.groupBy("event_type").agg(
@@ -645,6 +677,7 @@ def approx_coordinate_quantiles_job(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def player_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players stored under several spellings, with the count left after normalising text."""
     named = (
         _events(spark, tables_dir)
         .where(F.col("player_id").isNotNull() & F.col("player_name").isNotNull())
@@ -661,6 +694,7 @@ def player_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_limits_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows that break the table's length, range or not-null expectations, one row per rule."""
     e = _events(spark, tables_dir)
     coords = [F.col(c) for c in ("start_x", "start_y", "end_x", "end_y")]
     out_of_range = F.lit(False)

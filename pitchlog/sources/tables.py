@@ -10,6 +10,7 @@ from pitchlog.schemas import CALENDAR_PAGES_SCHEMA, EXPORTED_EVENT_SCHEMA, MATCH
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a table named ``name`` in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -44,10 +45,12 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType |
 
 
 def match_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved match pages table, with its declared schema."""
     return spark.read.schema(MATCH_PAGES_SCHEMA).parquet(table_path(tables_dir, "match_pages"))
 
 
 def calendar_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved calendar pages table, with its declared schema."""
     return spark.read.schema(CALENDAR_PAGES_SCHEMA).parquet(table_path(tables_dir, "calendar_pages"))
 
 

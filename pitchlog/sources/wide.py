@@ -22,6 +22,7 @@ class QualifierNameClash(ValueError):
 
 
 def qualifier_columns(df: DataFrame) -> list[str]:
+    """The qualifier columns (q_...) of a wide DataFrame."""
     return [c for c in df.columns if c.startswith("q_")]
 
 
