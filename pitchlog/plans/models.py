@@ -108,7 +108,12 @@ def shot_features(shots: DataFrame) -> DataFrame:
 
 def expected_goals(events: DataFrame) -> DataFrame:
     """Fit a logistic model of goal probability on all distinct shots and score each one."""
-    d = distinct_events(events)
+    return expected_goals_of_distinct(distinct_events(events))
+
+
+def expected_goals_of_distinct(distinct: DataFrame) -> DataFrame:
+    """expected_goals over rows that are already distinct (one per group of copies, smallest id)."""
+    d = distinct
     shots = d.where(is_shot(F.col("event_type")) & F.col("start_x").isNotNull() & F.col("start_y").isNotNull())
     shots = shot_features(shots).withColumn("label", (F.col("event_type") == GOAL_TYPE).cast("double")).persist()
     feature_cols = [c for c in shots.columns if c.startswith("f_")]
@@ -137,7 +142,12 @@ def event_mix(events: DataFrame, min_rows: int = 1) -> DataFrame:
     bounded by players times the event-type vocabulary; shares and the type
     list come from that small table.
     """
-    d = distinct_events(events).where(F.col("player_id").isNotNull() & F.col("event_type").isNotNull())
+    return event_mix_of_distinct(distinct_events(events), min_rows)
+
+
+def event_mix_of_distinct(distinct: DataFrame, min_rows: int = 1) -> DataFrame:
+    """event_mix over rows that are already distinct."""
+    d = distinct.where(F.col("player_id").isNotNull() & F.col("event_type").isNotNull())
     per_type = (
         d.groupBy(F.col("player_id").cast("bigint").alias("player_id"), "event_type")
         .agg(
