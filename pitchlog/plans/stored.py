@@ -216,7 +216,7 @@ def head_to_head_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 FORM_WINDOW_MAX_ROWS = 2_000_000
 
 
-def team_form(results: DataFrame, last_n: int = 5) -> DataFrame:
+def team_form(results: DataFrame, last_n: int = 5, by_season: bool = False) -> DataFrame:
     """Points per match and the points over each team's last ``last_n`` matches (date, then match id order).
 
     The largest team's match count is measured first. When it fits one task,
@@ -224,35 +224,49 @@ def team_form(results: DataFrame, last_n: int = 5) -> DataFrame:
     are numbered with a distributed running count and every match hands its
     points to itself and the next ``last_n - 1`` matches of its team, so each
     output row gathers at most ``last_n`` rows and no task holds a whole team.
+    With ``by_season`` the run of matches restarts at each season (July to
+    June) and the season is returned too.
     """
+    season = [season_of(F.col("match_date")).alias("season")] if by_season else []
+    keys = ["team_id", "season"] if by_season else ["team_id"]
     dated = (
         results.where(F.col("match_date").isNotNull())
-        .select("team_id", "match_id", "match_date", _points(F.col("goals_for"), F.col("goals_against")).cast("int").alias("points"))
+        .select(
+            "team_id",
+            *season,
+            "match_id",
+            "match_date",
+            _points(F.col("goals_for"), F.col("goals_against")).cast("int").alias("points"),
+        )
+        .withColumn("_group", F.struct(*keys))
         .persist()
     )
-    largest = dated.groupBy("team_id").count().agg(F.max("count")).first()[0] or 0
+    largest = dated.groupBy("_group").count().agg(F.max("count")).first()[0] or 0
     if largest <= FORM_WINDOW_MAX_ROWS:
-        w = Window.partitionBy("team_id").orderBy("match_date", "match_id").rowsBetween(-(last_n - 1), 0)
+        w = Window.partitionBy("_group").orderBy("match_date", "match_id").rowsBetween(-(last_n - 1), 0)
         return dated.select(
-            "team_id",
+            *keys,
             "match_id",
             "match_date",
             "points",
             F.sum("points").over(w).cast("long").alias("form_points"),
             F.count(F.lit(1)).over(w).cast("int").alias("form_matches"),
         )
-    ranked = rank_within_group(dated, "team_id", ["match_date", "match_id"], "k")
-    spread = ranked.select(
-        "team_id", F.explode(F.sequence(F.col("k"), F.col("k") + (last_n - 1))).alias("k"), "points"
-    )
-    windows = spread.groupBy("team_id", "k").agg(
+    ranked = rank_within_group(dated, "_group", ["match_date", "match_id"], "k")
+    spread = ranked.select("_group", F.explode(F.sequence(F.col("k"), F.col("k") + (last_n - 1))).alias("k"), "points")
+    windows = spread.groupBy("_group", "k").agg(
         F.sum("points").cast("long").alias("form_points"), F.count(F.lit(1)).cast("int").alias("form_matches")
     )
-    return ranked.join(windows, ["team_id", "k"]).select(
-        "team_id", "match_id", "match_date", "points", "form_points", "form_matches"
+    return ranked.join(windows, ["_group", "k"]).select(
+        *keys, "match_id", "match_date", "points", "form_points", "form_matches"
     )
 
 
+def team_form_by_season_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's points per match and over its last five matches of the same season."""
+    return team_form(match_results(_distinct(spark, tables_dir)), by_season=True)
+
+
 def team_form_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each team's points per match and over its last five matches."""
     return team_form(match_results(_distinct(spark, tables_dir)))
