@@ -7,7 +7,7 @@ from pitchlog.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[4]", shuffle_partitions=8, app_name="pitchlog-tests")
+    session = build_session("local[4]", shuffle_partitions=8, app_name="pitchlog-tests", driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
