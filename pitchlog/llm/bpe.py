@@ -3,15 +3,28 @@
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
-MEMORY = 600_000
-#: A space beside other white space does not start a word, so such a text is encoded in one piece.
-ENTANGLED = re.compile(r"\s | \s")
+MEMORY = 900_000
+#: The split of byte-level BPE: contractions, then words, numbers and marks with the space before them.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: White space beside a space; such a space may not start a word, so the text is encoded in one piece.
+OTHER_SPACES = "\t\n\v\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+ENTANGLED = ["  ", *(" " + c for c in OTHER_SPACES), *(c + " " for c in OTHER_SPACES)]
+
+
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte: itself if it prints, else the next one from 256 on."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {b: 256 + k for k, b in enumerate(hidden)}
+
+
+BYTE_LETTERS = _byte_letters()
 
 
 def default_tokenizer() -> str:
@@ -30,7 +43,7 @@ class TextEncoder:
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = ENTANGLED + [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.parts: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -44,19 +57,20 @@ class TextEncoder:
             self.pieces.clear()
         new = [p for p in dict.fromkeys(parts) if p and p not in self.parts]
         self.parts[""] = self._whole(" ")
-        model, pieces, found = self.tokenizer.model, self.pieces, []
-        for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(" " + " ".join(new)) if new else []:
+        tokenize, pieces, found = self.tokenizer.model.tokenize, self.pieces, []
+        for piece in PIECES.findall(" " + " ".join(new)) if new else []:
             ids = pieces.get(piece)
             if ids is None:
-                ids = pieces[piece] = np.array([t.id for t in model.tokenize(piece)], "<u4").tobytes()
-            if piece[0] == "Ġ":
+                letters = piece.encode("utf-8").decode("latin-1").translate(BYTE_LETTERS)
+                ids = pieces[piece] = array("I", [t.id for t in tokenize(letters)]).tobytes()
+            if piece[0] == " ":
                 found.append(ids)
             else:
                 found[-1] += ids
         self.parts.update(zip(new, found, strict=True))
 
     def encode(self, text: str) -> bytes:
-        if ENTANGLED.search(text) or any(s in text for s in self.special):
+        if any(s in text for s in self.whole):
             return self._whole(text)
         first, *rest = text.split(" ")
         try:
