@@ -6,7 +6,6 @@ import os
 from array import array
 from functools import lru_cache
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
@@ -32,6 +31,29 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class _Pieces(dict):
+    """Ids of single pieces, worked out when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenize = tokenizer.model.tokenize
+
+    def __missing__(self, piece: str) -> bytes:
+        letters = piece.encode("utf-8").decode("latin-1").translate(BYTE_LETTERS)
+        ids = self[piece] = array("I", [t.id for t in self.tokenize(letters)]).tobytes()
+        return ids
+
+
+class _Parts(dict):
+    """Ids of a text's parts, each with the space before it."""
+
+    def __init__(self, pieces: _Pieces) -> None:
+        self.pieces = pieces
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self[part] = b"".join([self.pieces[p] for p in PIECES.findall(" " + part)])
+        return ids
+
+
 class TextEncoder:
     """Gives a text's ids as little-endian unsigned 32-bit integers.
 
@@ -44,40 +66,21 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.whole = ENTANGLED + [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.parts: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.whole_ascii = [s for s in self.whole if s.isascii()]
+        self.pieces = _Pieces(self.tokenizer)
+        self.parts = _Parts(self.pieces)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, parts: list[str]) -> None:
-        if len(self.parts) + len(parts) > MEMORY:
-            self.parts.clear()
-        if len(self.pieces) > MEMORY:
-            self.pieces.clear()
-        new = [p for p in dict.fromkeys(parts) if p and p not in self.parts]
-        self.parts[""] = self._whole(" ")
-        tokenize, pieces, found = self.tokenizer.model.tokenize, self.pieces, []
-        for piece in PIECES.findall(" " + " ".join(new)) if new else []:
-            ids = pieces.get(piece)
-            if ids is None:
-                letters = piece.encode("utf-8").decode("latin-1").translate(BYTE_LETTERS)
-                ids = pieces[piece] = array("I", [t.id for t in tokenize(letters)]).tobytes()
-            if piece[0] == " ":
-                found.append(ids)
-            else:
-                found[-1] += ids
-        self.parts.update(zip(new, found, strict=True))
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.whole):
+        if any(s in text for s in (self.whole_ascii if text.isascii() else self.whole)):
             return self._whole(text)
+        for memory in (self.parts, self.pieces):
+            if len(memory) > MEMORY:
+                memory.clear()
         first, *rest = text.split(" ")
-        try:
-            ids = b"".join(map(self.parts.__getitem__, rest))
-        except KeyError:
-            self._learn(rest)
-            ids = b"".join(map(self.parts.__getitem__, rest))
+        ids = b"".join(map(self.parts.__getitem__, rest))
         return self._whole(first) + ids if first else ids
 
 
