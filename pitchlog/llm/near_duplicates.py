@@ -6,8 +6,8 @@ documents by its own sequence of MinHash values, so documents with the longest
 common prefix become neighbours. A region is what shares the first ``ROOT``
 values of a tree.
 
-Candidates are drawn in two passes. The first compares direct neighbours in a
-few trees, which joins large groups of copies with about one comparison per
+Candidates are drawn in two passes. The first compares direct neighbours in
+every tree, which joins large groups of copies with about one comparison per
 document and tree. The second walks every tree and compares each document with
 the neighbours that are not yet in its component, going deeper along the order
 where a region is dense. Every link is confirmed on the full shingle sets.
@@ -33,7 +33,6 @@ from pitchlog.session import new_run_dir
 TREES = 16
 DEPTH = 8
 ROOT = 3
-FIRST_TREES = 4
 REACH = 32
 MEMORY = 1_000_000
 BROADCAST_BYTES = 32 << 20
@@ -93,28 +92,23 @@ def _profile(width: int) -> Callable:
     return run
 
 
-def _branches(trees: int) -> Callable:
+def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document and tree: the region, and the rest of the path as sortable bytes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.num_rows
-            if not n:
-                continue
-            values = np.frombuffer(b"".join(batch["signature"].to_pylist()), ">u4").reshape(n, TREES, DEPTH)[:, :trees]
-            region = np.broadcast_to(np.arange(trees, dtype=np.uint64), (n, trees))
-            for k in range(ROOT):
-                region = _mixed(region + values[:, :, k].astype(np.uint64))
-            path = (values[:, :, ROOT:] >> 16).astype(">u2").reshape(n * trees, -1)
-            width = 2 * (DEPTH - ROOT)
-            paths = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), n * trees, [None, pa.py_buffer(path.tobytes())])
-            each = lambda name: pa.array(np.repeat(batch[name].to_numpy(), trees))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(region.reshape(-1).view(np.int64)), paths.cast(pa.binary()), each("doc_id"), each("component")],
-                ["region", "path", "doc_id", "component"],
-            )
-
-    return run
+    for batch in batches:
+        n = batch.num_rows
+        if not n:
+            continue
+        values = np.frombuffer(b"".join(batch["signature"].to_pylist()), ">u4").reshape(n, TREES, DEPTH)
+        region = np.broadcast_to(np.arange(TREES, dtype=np.uint64), (n, TREES))
+        for k in range(ROOT):
+            region = _mixed(region + values[:, :, k].astype(np.uint64))
+        path = (values[:, :, ROOT:] >> 16).astype(">u2").tobytes()
+        paths = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * (DEPTH - ROOT)), n * TREES, [None, pa.py_buffer(path)])
+        each = lambda name: pa.array(np.repeat(batch[name].to_numpy(), TREES))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(region.reshape(-1).view(np.int64)), paths.cast(pa.binary()), each("doc_id"), each("component")],
+            ["region", "path", "doc_id", "component"],
+        )
 
 
 def _neighbours(reach: int) -> Callable:
@@ -176,9 +170,9 @@ def small(frame: DataFrame, bytes_per_row: int) -> DataFrame:
     return F.broadcast(frame) if frame.count() * bytes_per_row <= BROADCAST_BYTES else frame
 
 
-def _links(nodes: DataFrame, texts: DataFrame, trees: int, reach: int, width: int, percent: int) -> DataFrame:
+def _links(nodes: DataFrame, texts: DataFrame, reach: int, width: int, percent: int) -> DataFrame:
     """Confirmed links among the nodes (doc_id, component, signature) whose components differ."""
-    branches = nodes.mapInArrow(_branches(trees), "region long, path binary, doc_id long, component long")
+    branches = nodes.mapInArrow(_branches, "region long, path binary, doc_id long, component long")
     ordered = branches.repartition("region").sortWithinPartitions("region", "path", "doc_id")
     pairs = _saved(ordered.drop("path").mapInArrow(_neighbours(reach), "a long, b long").distinct(), "candidates")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -203,11 +197,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     nodes = profiles.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     nodes = _saved(nodes.select("doc_id", F.col("doc_id").alias("component"), "signature"), "nodes")
 
-    links = _saved(_links(nodes, texts, FIRST_TREES, 1, width, percent), "links")
+    links = _saved(_links(nodes, texts, 1, width, percent), "links")
     found = connected_components(links)
     named = nodes.drop("component").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     named = _saved(named.withColumn("component", F.coalesce("component", "doc_id")), "nodes")
-    more = _links(named, texts, TREES, REACH, width, percent)
+    more = _links(named, texts, REACH, width, percent)
     found = connected_components(links.unionByName(more))
 
     first = sets.join(found.withColumnRenamed("id", "first"), "first", "left")
