@@ -5,45 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlog.operators.joins import join_keys
+BUCKET_WIDTH = 10_000
 
 
-def exclusive_running_sum(df: DataFrame, order_col: str | list[str], weight_col: str, out_col: str = "offset") -> DataFrame:
-    """Add ``out_col``: the sum of ``weight_col`` over all rows earlier in ``order_col`` order.
+def exclusive_running_sum(df: DataFrame, order_col: str, weight_col: str, out_col: str = "offset") -> DataFrame:
+    """Add ``out_col``: the sum of ``weight_col`` over all rows with a smaller ``order_col``.
 
-    The order columns must identify a row uniquely. Rows are range-partitioned on it, so each
-    partition holds a contiguous slice. Partition totals (one row per
-    partition) give each slice its starting offset; rows then add their
-    running sum within the slice. No step sees more than one partition of
-    rows, and the only small-table step is over partition totals.
+    ``order_col`` is an integer that identifies a row. Rows fall into fixed
+    buckets of its values, so a row's bucket is the same whenever it is
+    computed: bucket totals give each bucket its starting offset, and rows add
+    their running sum within the bucket. No task holds more than one bucket of
+    rows, or one total per bucket.
     """
-    order = [order_col] if isinstance(order_col, str) else list(order_col)
-    spark = df.sparkSession
-    n_parts = max(1, spark.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
-    totals = ranged.groupBy("_part").agg(F.sum(weight_col).alias("_part_total"))
-    starts = totals.select(
-        "_part",
-        F.coalesce(
-            F.sum("_part_total").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_part_start"),
-    )
-    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum(weight_col).over(within), F.lit(0)))
+    bucketed = df.withColumn("_bucket", F.floor(F.col(order_col) / BUCKET_WIDTH))
+    earlier = lambda window: F.coalesce(F.sum(window[0]).over(window[1].rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    totals = bucketed.groupBy("_bucket").agg(F.sum(weight_col).alias("_total"))
+    starts = totals.select("_bucket", earlier(("_total", Window.orderBy("_bucket"))).alias("_start"))
+    within = earlier((weight_col, Window.partitionBy("_bucket").orderBy(order_col)))
     return (
-        local.join(F.broadcast(starts), "_part")
-        .withColumn(out_col, (F.col("_part_start") + F.col("_local")).cast("long"))
-        .drop("_part", "_part_start", "_local")
+        bucketed.withColumn("_local", within)
+        .join(starts, "_bucket")
+        .withColumn(out_col, (F.col("_start") + F.col("_local")).cast("long"))
+        .drop("_bucket", "_start", "_local")
     )
-
-
-def rank_within_group(df: DataFrame, group_col: str, order_cols: list[str], out_col: str = "rank0") -> DataFrame:
-    """Add ``out_col``: the 0-based position of each row within its group in ``order_cols`` order.
-
-    Built on a global running count, so one very large group is spread over
-    many tasks instead of landing in one window partition.
-    """
-    counted = exclusive_running_sum(df.withColumn("_one", F.lit(1)), [group_col] + order_cols, "_one", "_pos").drop("_one")
-    starts = counted.groupBy(group_col).agg(F.min("_pos").alias("_start"))
-    return join_keys(counted, starts, group_col, "inner").withColumn(out_col, F.col("_pos") - F.col("_start")).drop("_pos", "_start")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlog.operators.joins import join_keys
 from pitchlog.operators.payload import decode_html
 
 
@@ -43,8 +42,8 @@ def dedup_pages_by_name(listing: DataFrame) -> DataFrame:
 def pages_to_load(pages: DataFrame) -> DataFrame:
     """The pages a load considers: listed .html files, the smallest path per file name, with content."""
     winners = dedup_pages_by_name(list_html_files(pages)).select("path")
-    kept = join_keys(pages.select("path", "modified_at", "content"), winners, "path", "left_semi")
-    return spread(kept).withColumn("file_name", F.substring_index("path", "/", -1))
+    kept = spread(pages.select("path", "modified_at", "content")).join(winners, "path", "left_semi")
+    return kept.withColumn("file_name", F.substring_index("path", "/", -1))
 
 
 # Splits per core when page rows are spread: pages differ in size by orders of

@@ -43,12 +43,12 @@ def decode_html(content: Column) -> Column:
 def with_payload_text(pages: DataFrame) -> DataFrame:
     """Add ``payload``: the page text from the first '{' after the first payload marker; null without one.
 
-    The marker and brace positions are found once per page, each a single
-    scan of the page text.
+    The text is split at the marker, so no position is carried from one
+    function to another that counts characters differently.
     """
-    marked = pages.withColumn("_marker", F.regexp_instr(F.col("html"), F.lit(PAYLOAD_MARKER_REGEX)))
-    braced = marked.withColumn("_brace", F.expr("CASE WHEN _marker > 0 THEN locate('{', html, _marker) ELSE 0 END"))
-    return braced.withColumn("payload", F.expr("CASE WHEN _brace > 0 THEN substr(html, _brace) END")).drop("_marker", "_brace")
+    rest = pages.withColumn("_rest", F.get(F.split("html", PAYLOAD_MARKER_REGEX, 2), 1))
+    brace = F.locate("{", F.col("_rest"))
+    return rest.withColumn("payload", F.when(brace > 0, F.substr("_rest", brace))).drop("_rest")
 
 
 def _event_checks():
@@ -193,9 +193,8 @@ def parse_pages(pages: DataFrame, keep_html: bool = False) -> DataFrame:
         F.when(F.col("_bad_encoding"), "bad_encoding")
         .when(F.col("_no_payload"), "no_payload")
         .when(F.col("_bad_json"), "bad_json")
-        .when(F.col("_bad_container"), "bad_type")
         .when(F.col("_missing_header") | F.col("_missing_event"), "missing_field")
-        .when(F.col("_bad_header_type") | F.col("_bad_event_type"), "bad_type")
+        .when(F.col("_bad_container") | F.col("_bad_header_type") | F.col("_bad_event_type"), "bad_type")
         .when(F.col("match_date").isNull(), "bad_date")
         .when(F.size("events") == 0, "no_events")
         .when(F.col("_too_long"), "too_long")

@@ -1,21 +1,11 @@
-"""Collecting a small vocabulary (qualifier names, event types) to the driver, with its size checked first."""
+"""Collecting the names that become columns (qualifier names) to the driver, which lays out the schema."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Largest vocabulary brought to the driver to lay out columns; real ones are a few hundred names.
-MAX_VOCABULARY = 5_000
 
-
-class VocabularyTooLarge(ValueError):
-    """More distinct values than a column layout can hold."""
-
-
-def collect_vocabulary(values: DataFrame, limit: int = MAX_VOCABULARY) -> list[str]:
-    """Sorted distinct non-null values of a one-column DataFrame; raises before collecting if over ``limit``."""
+def collect_vocabulary(values: DataFrame) -> list[str]:
+    """Sorted distinct non-null values of a one-column DataFrame."""
     distinct = values.where(values[values.columns[0]].isNotNull()).distinct()
-    n = distinct.count()
-    if n > limit:
-        raise VocabularyTooLarge(f"{n} distinct values in {values.columns[0]!r} exceed the limit of {limit}")
     return sorted(r[0] for r in distinct.collect())

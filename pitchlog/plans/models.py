@@ -19,6 +19,7 @@ from pitchlog.functions.qualifiers import object_map
 from pitchlog.operators.vocabulary import collect_vocabulary
 from pitchlog.plans.stored import distinct_events, is_shot, pass_links
 from pitchlog.schemas import GOAL_TYPE
+from pitchlog.session import saved
 from pitchlog.sources import tables
 
 # ---------------------------------------------------------------- pass-network PageRank
@@ -115,7 +116,8 @@ def expected_goals_of_distinct(distinct: DataFrame) -> DataFrame:
     """expected_goals over rows that are already distinct (one per group of copies, smallest id)."""
     d = distinct
     shots = d.where(is_shot(F.col("event_type")) & F.col("start_x").isNotNull() & F.col("start_y").isNotNull())
-    shots = shot_features(shots).withColumn("label", (F.col("event_type") == GOAL_TYPE).cast("double")).persist()
+    shots = shot_features(shots).withColumn("label", (F.col("event_type") == GOAL_TYPE).cast("double"))
+    shots = saved(shots, "shots")
     feature_cols = [c for c in shots.columns if c.startswith("f_")]
     model = Pipeline(
         stages=[
@@ -148,7 +150,7 @@ def event_mix(events: DataFrame, min_rows: int = 1) -> DataFrame:
 def event_mix_of_distinct(distinct: DataFrame, min_rows: int = 1) -> DataFrame:
     """event_mix over rows that are already distinct."""
     d = distinct.where(F.col("player_id").isNotNull() & F.col("event_type").isNotNull())
-    per_type = (
+    per_type = saved(
         d.groupBy(F.col("player_id").cast("bigint").alias("player_id"), "event_type")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -156,8 +158,8 @@ def event_mix_of_distinct(distinct: DataFrame, min_rows: int = 1) -> DataFrame:
             F.count("start_x").alias("nx"),
             F.sum("start_y").alias("sy"),
             F.count("start_y").alias("ny"),
-        )
-        .persist()
+        ),
+        "event-mix",
     )
     types = collect_vocabulary(per_type.select("event_type"))
     totals = per_type.groupBy("player_id").agg(
@@ -173,9 +175,9 @@ def event_mix_of_distinct(distinct: DataFrame, min_rows: int = 1) -> DataFrame:
     return totals.select("player_id", "n_events", "avg_x", "avg_y", *shares)
 
 
-def player_style_clusters(events: DataFrame, k: int = 6, min_rows: int = 50, seed: int = 7) -> DataFrame:
-    """k-means over each regular player's event-type shares and mean pitch position (standardised)."""
-    mix = event_mix(events, min_rows).na.fill(0.0)
+def player_style_clusters(events: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
+    """k-means over every player's event-type shares and mean pitch position (standardised)."""
+    mix = event_mix(events).na.fill(0.0)
     feature_cols = [c for c in mix.columns if c.startswith("share_")] + ["avg_x", "avg_y"]
     pipeline = Pipeline(
         stages=[
@@ -191,7 +193,7 @@ def player_style_clusters(events: DataFrame, k: int = 6, min_rows: int = 50, see
 
 
 def player_style_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Playing-style cluster of each regular player from event-type mix and position."""
+    """Playing-style cluster of every player from event-type mix and position."""
     return player_style_clusters(tables.match_events(spark, tables_dir))
 
 

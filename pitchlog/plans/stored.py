@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pitchlog.functions.qualifiers import has_key, normalize_object_json, object_map
 from pitchlog.functions.text import normalize_name_udf
-from pitchlog.operators.ordering import rank_within_group
 from pitchlog.schemas import (
     EXPORTED_EVENT_COLUMNS,
     FIXED_EVENT_COLUMNS,
@@ -212,18 +211,10 @@ def head_to_head_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return head_to_head(match_results(_distinct(spark, tables_dir)))
 
 
-# Largest per-team match count sorted inside one window partition; beyond it the fan-out plan is used.
-FORM_WINDOW_MAX_ROWS = 2_000_000
-
-
 def team_form(results: DataFrame, last_n: int = 5, by_season: bool = False) -> DataFrame:
     """Points per match and the points over each team's last ``last_n`` matches (date, then match id order).
 
-    The largest team's match count is measured first. When it fits one task,
-    a window over each team's matches is used. Otherwise each team's matches
-    are numbered with a distributed running count and every match hands its
-    points to itself and the next ``last_n - 1`` matches of its team, so each
-    output row gathers at most ``last_n`` rows and no task holds a whole team.
+    The window holds one small row per match of a team.
     With ``by_season`` the run of matches restarts at each season (July to
     June) and the season is returned too.
     """
@@ -238,27 +229,15 @@ def team_form(results: DataFrame, last_n: int = 5, by_season: bool = False) -> D
             "match_date",
             _points(F.col("goals_for"), F.col("goals_against")).cast("int").alias("points"),
         )
-        .withColumn("_group", F.struct(*keys))
-        .persist()
-    )
-    largest = dated.groupBy("_group").count().agg(F.max("count")).first()[0] or 0
-    if largest <= FORM_WINDOW_MAX_ROWS:
-        w = Window.partitionBy("_group").orderBy("match_date", "match_id").rowsBetween(-(last_n - 1), 0)
-        return dated.select(
-            *keys,
-            "match_id",
-            "match_date",
-            "points",
-            F.sum("points").over(w).cast("long").alias("form_points"),
-            F.count(F.lit(1)).over(w).cast("int").alias("form_matches"),
-        )
-    ranked = rank_within_group(dated, "_group", ["match_date", "match_id"], "k")
-    spread = ranked.select("_group", F.explode(F.sequence(F.col("k"), F.col("k") + (last_n - 1))).alias("k"), "points")
-    windows = spread.groupBy("_group", "k").agg(
-        F.sum("points").cast("long").alias("form_points"), F.count(F.lit(1)).cast("int").alias("form_matches")
     )
-    return ranked.join(windows, ["_group", "k"]).select(
-        *keys, "match_id", "match_date", "points", "form_points", "form_matches"
+    w = Window.partitionBy(*keys).orderBy("match_date", "match_id").rowsBetween(-(last_n - 1), 0)
+    return dated.select(
+        *keys,
+        "match_id",
+        "match_date",
+        "points",
+        F.sum("points").over(w).cast("long").alias("form_points"),
+        F.count(F.lit(1)).over(w).cast("int").alias("form_matches"),
     )
 
 

@@ -44,14 +44,6 @@ PAYLOAD_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-# Fixtures embedded in a saved weekly calendar page.
-FIXTURES_DDL = (
-    "tournaments ARRAY<STRUCT<matches: ARRAY<STRUCT<"
-    "id: BIGINT, startTime: STRING, homeTeamId: INT, homeTeamName: STRING, "
-    "awayTeamId: INT, awayTeamName: STRING, homeScore: STRING, awayScore: STRING>>>>, "
-    f"{CORRUPT_FIELD} STRING"
-)
-
 # Saved match pages as a file listing (the shape of a binaryFile scan).
 MATCH_PAGES_SCHEMA = T.StructType(
     [

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -61,3 +61,14 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A path for one run's output under the work root; nothing exists there yet."""
     return f"{work_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(frame: DataFrame, label: str) -> DataFrame:
+    """The frame written once under the work root and read back.
+
+    Unlike a cached frame it frees its memory, and later queries on the same
+    input never meet an old result.
+    """
+    path = new_run_dir(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)

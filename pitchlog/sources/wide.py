@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from pitchlog.functions.qualifiers import sorted_object_json
 from pitchlog.functions.text import qualifier_column_name, qualifier_name_of_column
-from pitchlog.operators.vocabulary import MAX_VOCABULARY as MAX_QUALIFIER_COLUMNS
 from pitchlog.schemas import FIXED_EVENT_COLUMNS, WIDE_FIXED_TYPES
 from pitchlog.sources.tables import read_parquet_or_empty
 
@@ -70,11 +69,17 @@ def wide_to_compact(wide: DataFrame) -> DataFrame:
     )
 
 
-def wide_columns_for(names: list[str]) -> dict[str, str]:
-    """Column name per qualifier name; raises when two names land on one column."""
-    if len(names) > MAX_QUALIFIER_COLUMNS:
-        raise ValueError(f"{len(names)} distinct qualifier names exceed the wide layout's limit of {MAX_QUALIFIER_COLUMNS}")
-    by_lower: dict[str, str] = {}
+def wide_columns_for(names: list[str], stored: tuple[str, ...] = ()) -> dict[str, str]:
+    """Column name per qualifier name; raises when two names differ only by case or land on one column.
+
+    ``stored`` holds the qualifier columns that the table already has.
+    """
+    by_lower = {qualifier_name_of_column(c).lower(): c for c in stored}
+    for name in names:
+        column = by_lower.get(name.lower())
+        if column not in (None, qualifier_column_name(name)):
+            raise QualifierNameClash(f"qualifier name {name!r} differs only by case from that of stored column {column!r}")
+    by_lower = {}
     for name in sorted(names):
         other = by_lower.setdefault(name.lower(), name)
         if other != name:
@@ -88,10 +93,10 @@ def wide_columns_for(names: list[str]) -> dict[str, str]:
     return {name: col for col, name in by_column.items()}
 
 
-def compact_to_wide(events: DataFrame, names: list[str]) -> DataFrame:
+def compact_to_wide(events: DataFrame, names: list[str], stored: tuple[str, ...] = ()) -> DataFrame:
     """Wide rows from flattened events (with q_names / q_values): fixed columns in the wide table's types,
     the event position, and one column per qualifier name, in sorted column order."""
-    mapping = wide_columns_for(names)
+    mapping = wide_columns_for(names, stored)
     qmap = F.map_from_arrays("q_names", "q_values")
     fixed = [F.col(c).cast(WIDE_FIXED_TYPES[c]).alias(c) for c in FIXED_EVENT_COLUMNS]
     qcols = [F.try_element_at(qmap, F.lit(name)).alias(col) for name, col in sorted(mapping.items(), key=lambda kv: kv[1])]

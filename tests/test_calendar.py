@@ -67,3 +67,14 @@ def test_title_cut_after_strip_keeps_trailing_space(spark):
     title = "x" * 179 + " y"
     got = spark.createDataFrame([(title,)], "t STRING").select(clean_title(F.col("t"))).first()[0]
     assert got == "x" * 179 + " " and len(got) == 180
+
+
+def test_one_odd_field_leaves_the_other_fixtures_and_trailing_text_gives_none(spark):
+    pages = [
+        (1, _page('{"tournaments":[{"matches":[{"id":1,"homeTeamId":"x","awayTeamId":5},{"id":2,"homeTeamId":7,"homeScore":3}]}]}')),
+        (2, _page('{"tournaments":[{"matches":[{"id":3}]}]} and more')),
+        (3, _page('{"tournaments":[{"matches":[{"id":4}]}]}, {}')),
+    ]
+    rows = extract_fixtures(calendar_df(spark, pages)).orderBy("page_id", "pos").collect()
+    got = [(r["page_id"], r["match_id"], r["home_team_id"], r["away_team_id"], r["home_score"]) for r in rows]
+    assert got == [(1, 1, None, 5, None), (1, 2, 7, None, "3")]

@@ -52,7 +52,6 @@ def test_statuses_cover_skip_error_duplicate_and_load(spark):
     stored = stored_events(spark, [{"id": 10, "match_id": 5}])
     plan = plan_load(pages, stored.select("match_id"), 10)
     got = {r["path"]: (r["status"], r["reason"], r["n_events"]) for r in plan.statuses.collect()}
-    plan.release()
     assert got == {
         "/in/1 - a.html": ("loaded", None, 3),
         "/in/2 - a.html": ("loaded", None, 3),
@@ -120,11 +119,35 @@ def test_max_id_uses_the_watermark_and_survives_a_lost_one(spark, tmp_path):
     assert store.max_id() == top
 
 
-def test_stored_match_check_reads_batch_ids_as_a_pushed_filter(spark):
+def test_stored_matches_of_a_batch(spark):
     from pitchlog.operators.joins import stored_among
 
     stored = stored_events(spark, [{"id": i, "match_id": m} for i, m in enumerate([1, 1, 2, 3, 9])])
     batch = spark.createDataFrame([(1,), (3,), (None,), (4,)], "match_id INT")
     assert sorted(r[0] for r in stored_among(stored, batch, "match_id").distinct().collect()) == [1, 3]
-    big = sorted(r[0] for r in stored_among(stored, batch, "match_id", max_pushed_keys=1).distinct().collect())
-    assert big == [1, 3]
+
+
+def test_event_ids_are_dense_in_a_load_of_many_matches(spark):
+    from pitchlog.operators.ingest import event_id_offsets
+
+    n = 30_000
+    loaded = spark.range(n).selectExpr("concat('/in/', id) AS path", "cast(id * 7 + 3 AS int) AS match_id", "cast(id % 5 + 1 AS int) AS n_events")
+    rows = event_id_offsets(loaded.repartition(7)).toPandas().sort_values("match_id")
+    assert len(rows) == n
+    assert (rows["offset"] == rows["n_events"].cumsum() - rows["n_events"]).all()
+
+
+def test_a_later_run_in_one_session_sees_new_pages_and_leaves_nothing_cached(spark, tmp_path):
+    import shutil
+
+    from pitchlog.plans.pages import match_header_job
+
+    folder = tmp_path / "tables" / "match_pages.parquet"
+    _pages(spark, [1]).coalesce(1).write.parquet(str(folder))
+    other = tmp_path / "other"
+    _pages(spark, [2]).coalesce(1).write.parquet(str(other))
+    tables_dir = str(tmp_path / "tables")
+    assert match_header_job(spark, tables_dir).count() == 1
+    shutil.copy(next(other.glob("part-*.parquet")), folder / "part-later.parquet")
+    assert match_header_job(spark, tables_dir).count() == 2
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()

@@ -84,11 +84,12 @@ def test_similar_players_match_brute_force(spark, data_root, monkeypatch):
         assert np.allclose([s for _, s in pairs], [s for _, s in want[pid]])
 
 
-def test_style_clusters_cover_regular_players(spark, data_root):
+def test_style_clusters_cover_every_player(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.01")
     clusters = models.player_style_clusters_job(spark, tables_dir).toPandas()
     assert clusters["player_id"].is_unique and clusters["cluster"].between(0, 5).all()
-    assert (clusters["n_events"] >= 50).all()
+    events = tables.match_events(spark, tables_dir).where("player_id IS NOT NULL AND event_type IS NOT NULL")
+    assert len(clusters) == events.select("player_id").distinct().count()
 
 
 def test_approximate_counts_within_bounds(spark, data_root):

@@ -176,3 +176,16 @@ def test_parse_runs_from_json_once_per_page(spark):
     plan = flat._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(StructField(matchId,VariantType,true), StructField(matchCentreData") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_emoji_before_the_match_object_do_not_shift_it(spark):
+    html = page_html(match_object(match_id=5)).replace("<body>", "<body>" + "\U0001F600" * 60)
+    row = parse_pages(pages_to_load(pages_df(spark, [("/in/5.html", html)]))).first()
+    assert (row["match_id"], row["reason"]) == (5, None)
+
+
+def test_a_missing_field_is_reported_before_a_wrong_container(spark):
+    obj = match_object(match_id=6, events=[event(1, 0, qualifiers={"type": 1})])
+    del obj["matchCentreData"]["startDate"]
+    row = parse_pages(pages_to_load(pages_df(spark, [("/in/6.html", page_html(obj))]))).first()
+    assert row["reason"] == "missing_field"

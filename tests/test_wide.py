@@ -36,19 +36,28 @@ def test_wide_load_adds_columns_and_back_fills_nulls(spark, tmp_path):
     out2 = load_wide(second, [], target, str(tmp_path / "s"), str(tmp_path / "r"))
     assert [r["match_id"] for r in out2.rows.select("match_id").distinct().collect()] == [2]
     wide = spark.read.option("mergeSchema", "true").parquet(target)
-    assert {"q_zone", "q_zone_1", "q_reviewed"} <= set(wide.columns)
-    old = wide.where("match_id = 1 AND event_idx = 0").first()
+    assert {"q_zone", "q_zone_1", "q_reviewed"} <= set(wide.columns) and "event_idx" not in wide.columns
+    old = wide.where("match_id = 1 AND minuto = 0").first()
     assert (old["q_zone"], old["q_zone_1"], old["q_reviewed"]) == ("Left", "Right", None)
-    new = wide.where("match_id = 2 AND event_idx = 0").first()
+    new = wide.where("match_id = 2 AND minuto = 0").first()
     assert (new["q_zone"], new["q_reviewed"]) == (None, "Yes")
 
 
+def test_a_name_that_differs_from_a_stored_one_by_case_fails_before_anything_is_written(spark, tmp_path):
+    target, status = str(tmp_path / "wide"), tmp_path / "s"
+    load_wide(pages_df(spark, [("/in/1.html", _page(1, [qual("LongBall")]))]), [], target, str(tmp_path / "s0"), str(tmp_path / "r0"))
+    clash = pages_df(spark, [("/in/2.html", _page(2, [qual("Longball")]))])
+    with pytest.raises(QualifierNameClash):
+        load_wide(clash, [], target, str(status), str(tmp_path / "r"))
+    assert not status.exists() and spark.read.parquet(target).select("match_id").distinct().count() == 1
+
+
 def test_wide_rows_fold_back_to_the_compact_object(spark, tmp_path):
     target = str(tmp_path / "wide")
     quals = [qual("PassEndX", "50.1"), qual("Zone", "Left"), qual("Zone", "Back"), qual("Accurate")]
     out = load_wide(pages_df(spark, [("/in/1.html", _page(7, quals))]), [], target, str(tmp_path / "s"), str(tmp_path / "r"))
-    compact = {r["event_idx"]: r["qualifiers"] for r in out.rows.collect()}
-    folded = {r["event_idx"]: r["qualifiers"] for r in wide_to_compact(spark.read.parquet(target)).collect()}
+    compact = {r["minuto"]: r["qualifiers"] for r in out.rows.collect()}
+    folded = {r["minuto"]: r["qualifiers"] for r in wide_to_compact(spark.read.parquet(target)).collect()}
     assert folded == compact
     assert json.loads(compact[0]) == {"PassEndX": "50.1", "Zone": "Left", "Zone_1": "Back", "Accurate": "Yes"}
     assert compact[1] == "{}"
