@@ -112,21 +112,28 @@ def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(reach: int) -> Callable:
-    """Pairs of rows up to ``reach`` apart in one region that lie in different components."""
+    """Pairs of rows up to ``reach`` apart in one region that lie in different components.
+
+    The pair must also share all but one of the path's other values, in some
+    tree, which texts that have only a passage in common rarely do.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = [np.zeros(0, np.int64)] * 3
+        rest = DEPTH - ROOT
+        tail = [np.zeros(0, np.int64)] * 3 + [np.zeros((0, rest), np.uint16)]
         for batch in batches:
             new = [batch[c].to_numpy() for c in ("region", "doc_id", "component")]
-            region, doc, component = (np.concatenate(x) for x in zip(tail, new))
+            new.append(np.frombuffer(b"".join(batch["path"].to_pylist()), np.uint16).reshape(-1, rest))
+            region, doc, component, path = (np.concatenate(x) for x in zip(tail, new))
             fresh, a, b = len(tail[0]), [], []
             for step in range(1, min(reach, len(doc) - 1) + 1):
                 hit = (region[step:] == region[:-step]) & (component[step:] != component[:-step])
                 hit[: max(0, fresh - step)] = False
                 at = np.flatnonzero(hit)
+                at = at[(path[at] == path[at + step]).sum(axis=1) >= rest - 1]
                 a.append(np.minimum(doc[at], doc[at + step]))
                 b.append(np.maximum(doc[at], doc[at + step]))
-            tail = [x[-reach:] for x in (region, doc, component)]
+            tail = [x[-reach:] for x in (region, doc, component, path)]
             if a:
                 pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)]), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
@@ -174,7 +181,7 @@ def _links(nodes: DataFrame, texts: DataFrame, reach: int, width: int, percent:
     """Confirmed links among the nodes (doc_id, component, signature) whose components differ."""
     branches = nodes.mapInArrow(_branches, "region long, path binary, doc_id long, component long")
     ordered = branches.repartition("region").sortWithinPartitions("region", "path", "doc_id")
-    pairs = _saved(ordered.drop("path").mapInArrow(_neighbours(reach), "a long, b long").distinct(), "candidates")
+    pairs = _saved(ordered.mapInArrow(_neighbours(reach), "a long, b long").distinct(), "candidates")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = texts.join(small(ids, 16), "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, shingles binary")
     sets = _saved(sets.dropDuplicates(["doc_id"]), "shingles")
