@@ -10,7 +10,8 @@ Candidates are drawn in two passes. The first compares direct neighbours in
 every tree, which joins large groups of copies with about one comparison per
 document and tree. The second walks every tree and compares each document with
 the neighbours that are not yet in its component, going deeper along the order
-where a region is dense. Every link is confirmed on the full shingle sets.
+where a region is dense. Neighbours whose signatures agree too rarely for the
+similarity asked are passed over; every link is confirmed on the full sets.
 
 Defined results: a null or blank text has no shingles and links with nothing; a
 text shorter than a shingle is one shingle; rows that share a document id are
@@ -75,6 +76,19 @@ def _signature(values: np.ndarray) -> np.ndarray:
     return low
 
 
+def _sketch(values: np.ndarray) -> np.ndarray:
+    """Two bits of every signature value, eight values to a number."""
+    bits = (values.astype(np.uint32) * np.uint32(0x9E3779B1)) >> np.uint32(30)
+    places = np.arange(0, 16, 2, dtype=np.uint16)
+    return (bits.astype(np.uint16).reshape(len(values), -1, 8) << places).sum(axis=2, dtype=np.uint16)
+
+
+def _most_differing(percent: int) -> float:
+    """How many of a sketch's values may differ: four standard deviations above what links of least similarity have."""
+    n, differ = TREES * DEPTH, 0.75 * (1 - percent / 100)
+    return n * differ + 4 * (n * differ * (1 - differ)) ** 0.5
+
+
 def _profile(width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,7 +107,7 @@ def _profile(width: int) -> Callable:
 
 
 def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document and tree: the region, and the rest of the path as sortable bytes."""
+    """One row per document and tree: the region, and the rest of the path and the sketch as sortable bytes."""
     for batch in batches:
         n = batch.num_rows
         if not n:
@@ -102,8 +116,9 @@ def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         region = np.broadcast_to(np.arange(TREES, dtype=np.uint64), (n, TREES))
         for k in range(ROOT):
             region = _mixed(region + values[:, :, k].astype(np.uint64))
-        path = (values[:, :, ROOT:] >> 16).astype(">u2").tobytes()
-        paths = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * (DEPTH - ROOT)), n * TREES, [None, pa.py_buffer(path)])
+        sketch = np.repeat(_sketch(values.reshape(n, -1))[:, None, :], TREES, axis=1)
+        path = np.concatenate([values[:, :, ROOT:] >> 16, sketch], axis=2).astype(">u2")
+        paths = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * path.shape[2]), n * TREES, [None, pa.py_buffer(path.tobytes())])
         each = lambda name: pa.array(np.repeat(batch[name].to_numpy(), TREES))
         yield pa.RecordBatch.from_arrays(
             [pa.array(region.reshape(-1).view(np.int64)), paths.cast(pa.binary()), each("doc_id"), each("component")],
@@ -111,29 +126,32 @@ def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _neighbours(reach: int) -> Callable:
+def _neighbours(reach: int, percent: int) -> Callable:
     """Pairs of rows up to ``reach`` apart in one region that lie in different components.
 
-    The pair must also share all but one of the path's other values, in some
-    tree, which texts that have only a passage in common rarely do.
+    Their sketches must fit a similarity of ``percent``, which those of texts
+    that only have a passage in common rarely do.
     """
+    most = _most_differing(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = DEPTH - ROOT
-        tail = [np.zeros(0, np.int64)] * 3 + [np.zeros((0, rest), np.uint16)]
+        tail = [np.zeros(0, np.int64)] * 3 + [np.zeros((0, TREES * DEPTH // 8), np.uint16)]
         for batch in batches:
+            if not batch.num_rows:
+                continue
             new = [batch[c].to_numpy() for c in ("region", "doc_id", "component")]
-            new.append(np.frombuffer(b"".join(batch["path"].to_pylist()), np.uint16).reshape(-1, rest))
-            region, doc, component, path = (np.concatenate(x) for x in zip(tail, new))
+            new.append(np.frombuffer(b"".join(batch["path"].to_pylist()), np.uint16).reshape(batch.num_rows, -1)[:, DEPTH - ROOT :])
+            region, doc, component, sketch = (np.concatenate(x) for x in zip(tail, new))
             fresh, a, b = len(tail[0]), [], []
             for step in range(1, min(reach, len(doc) - 1) + 1):
                 hit = (region[step:] == region[:-step]) & (component[step:] != component[:-step])
                 hit[: max(0, fresh - step)] = False
                 at = np.flatnonzero(hit)
-                at = at[(path[at] == path[at + step]).sum(axis=1) >= rest - 1]
+                other = sketch[at] ^ sketch[at + step]
+                at = at[np.bitwise_count((other | other >> 1) & 0x5555).sum(axis=1) <= most]
                 a.append(np.minimum(doc[at], doc[at + step]))
                 b.append(np.maximum(doc[at], doc[at + step]))
-            tail = [x[-reach:] for x in (region, doc, component, path)]
+            tail = [x[-reach:] for x in (region, doc, component, sketch)]
             if a:
                 pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)]), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
@@ -181,7 +199,7 @@ def _links(nodes: DataFrame, texts: DataFrame, reach: int, width: int, percent:
     """Confirmed links among the nodes (doc_id, component, signature) whose components differ."""
     branches = nodes.mapInArrow(_branches, "region long, path binary, doc_id long, component long")
     ordered = branches.repartition("region").sortWithinPartitions("region", "path", "doc_id")
-    pairs = _saved(ordered.mapInArrow(_neighbours(reach), "a long, b long").distinct(), "candidates")
+    pairs = _saved(ordered.mapInArrow(_neighbours(reach, percent), "a long, b long").distinct(), "candidates")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = texts.join(small(ids, 16), "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, shingles binary")
     sets = _saved(sets.dropDuplicates(["doc_id"]), "shingles")
