@@ -45,13 +45,31 @@ def sorted_object_json(names: Column, values: Column) -> Column:
     return F.to_json(F.map_from_entries(F.array_sort(entries)))
 
 
+# A JSON number outside strings: everything before it is matched from the last match on, strings as a whole.
+_NUMBER = (
+    r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[\s,}\]])"
+)
+_MARK = "\ue000"
+
+
+def mark_numbers(text: Column) -> Column:
+    """The JSON text with its numbers as marked strings, so that parsing keeps them as written (1.50)."""
+    return F.regexp_replace(text, _NUMBER, f'$1"{_MARK}$2"')
+
+
+def unmark_numbers(text: Column) -> Column:
+    """Numbers marked by mark_numbers as they were, in JSON text or as a value taken from it."""
+    return F.regexp_replace(text, f'"?{_MARK}([0-9.eE+-]+)"?', "$1")
+
+
 def normalize_object_json(text: Column) -> Column:
     """The same JSON object as text, keys in byte order, no white space; null stays null.
 
     VARIANT stores object fields sorted by key bytes, so a parse and re-print
-    gives the canonical form and keeps each value's JSON type.
+    gives the canonical form; numbers keep their text.
     """
-    return F.to_json(F.try_parse_json(text))
+    return unmark_numbers(F.to_json(F.try_parse_json(mark_numbers(text))))
 
 
 def object_map(text: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchlog.functions.qualifiers import object_map
 from pitchlog.operators.vocabulary import collect_vocabulary
-from pitchlog.plans.stored import distinct_events, is_shot, pass_links
+from pitchlog.plans.stored import distinct_events, is_shot, pass_links, season_of
 from pitchlog.schemas import GOAL_TYPE
 from pitchlog.session import saved
 from pitchlog.sources import tables
@@ -42,24 +42,26 @@ def pagerank_of_edges(src: np.ndarray, dst: np.ndarray, weight: np.ndarray, n: i
     return rank
 
 
-def _team_pagerank(pdf: pd.DataFrame) -> pd.DataFrame:
+def _team_pagerank(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     players = np.unique(np.concatenate([pdf["passer_id"].to_numpy(), pdf["receiver_id"].to_numpy()]))
     index = {p: i for i, p in enumerate(players)}
     src = pdf["passer_id"].map(index).to_numpy()
     dst = pdf["receiver_id"].map(index).to_numpy()
     rank = pagerank_of_edges(src, dst, pdf["n_passes"].to_numpy(dtype=float), len(players))
-    return pd.DataFrame({"team_id": pdf["team_id"].iloc[0], "player_id": players, "rank": rank})
+    return pd.DataFrame({"season": key[1] if len(key) > 1 else None, "team_id": key[0], "player_id": players, "rank": rank})
 
 
-def pass_network_rank(links: DataFrame) -> DataFrame:
-    """PageRank of each team's players in its pass network summed over all matches.
+def pass_network_rank(links: DataFrame, by_season: bool = False) -> DataFrame:
+    """PageRank of each team's players in its pass network summed over all matches, or over those of each ``season``.
 
     Edges are aggregated per (team, passer, receiver) first, so each team's
     group holds at most one row per pair of its players: bounded by squad
     sizes, not by the number of matches stored.
     """
-    edges = links.groupBy("team_id", "passer_id", "receiver_id").agg(F.sum("n_passes").alias("n_passes"))
-    return edges.groupBy("team_id").applyInPandas(_team_pagerank, "team_id INT, player_id BIGINT, rank DOUBLE")
+    keys = ["team_id", "season"] if by_season else ["team_id"]
+    edges = links.groupBy(*keys, "passer_id", "receiver_id").agg(F.sum("n_passes").alias("n_passes"))
+    ranks = edges.groupBy(*keys).applyInPandas(_team_pagerank, "season STRING, team_id INT, player_id BIGINT, rank DOUBLE")
+    return ranks if by_season else ranks.drop("season")
 
 
 def pass_network_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,6 +69,14 @@ def pass_network_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pass_network_rank(pass_links(distinct_events(tables.match_events(spark, tables_dir))))
 
 
+def pass_network_rank_by_season_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of each team's players in its pass network, season by season; undated matches are left out."""
+    events = tables.match_events(spark, tables_dir)
+    dates = events.groupBy("match_id").agg(F.max("match_date").alias("match_date")).where("match_date IS NOT NULL")
+    seasons = dates.select("match_id", season_of(F.col("match_date")).alias("season"))
+    return pass_network_rank(pass_links(distinct_events(events)).join(seasons, "match_id"), by_season=True)
+
+
 # ---------------------------------------------------------------- expected goals
 
 # Qualifiers describing how a chance arose (never how the shot ended), used as 0/1 features.

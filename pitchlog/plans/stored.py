@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchlog.functions.qualifiers import has_key, normalize_object_json, object_map
+from pitchlog.functions.qualifiers import has_key, mark_numbers, normalize_object_json, object_map, unmark_numbers
 from pitchlog.functions.text import normalize_name_udf
 from pitchlog.schemas import (
     EXPORTED_EVENT_COLUMNS,
@@ -304,7 +304,7 @@ def player_season_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return player_season_totals(_distinct(spark, tables_dir))
 
 
-def _grid_cell(c: Column) -> Column:
+def grid_cell(c: Column) -> Column:
     """Cell 0..9 of a 0-100 coordinate on a ten-cell axis; 100 falls in cell 9."""
     return F.least(F.greatest(F.floor(c / 10), F.lit(0)), F.lit(9)).cast("int")
 
@@ -314,7 +314,7 @@ def shot_zones(distinct: DataFrame) -> DataFrame:
     d = distinct.where(
         is_shot(F.col("event_type")) & F.col("start_x").isNotNull() & F.col("start_y").isNotNull()
     )
-    agg = d.groupBy(_grid_cell(F.col("start_x")).alias("cell_x"), _grid_cell(F.col("start_y")).alias("cell_y")).agg(
+    agg = d.groupBy(grid_cell(F.col("start_x")).alias("cell_x"), grid_cell(F.col("start_y")).alias("cell_y")).agg(
         F.count(F.lit(1)).alias("n_shots"), F.count_if(F.col("event_type") == GOAL_TYPE).alias("n_goals")
     )
     return agg.withColumn("conversion", F.col("n_goals") / F.col("n_shots"))
@@ -437,8 +437,8 @@ def player_heatmap(distinct: DataFrame) -> DataFrame:
     )
     cells = d.groupBy(
         F.col("player_id").cast("bigint").alias("player_id"),
-        _grid_cell(F.col("start_x")).alias("cell_x"),
-        _grid_cell(F.col("start_y")).alias("cell_y"),
+        grid_cell(F.col("start_x")).alias("cell_x"),
+        grid_cell(F.col("start_y")).alias("cell_y"),
     ).agg(F.count(F.lit(1)).alias("n_events"))
     per_player = Window.partitionBy("player_id")
     return cells.withColumn("share", F.col("n_events") / F.sum("n_events").over(per_player))
@@ -619,10 +619,10 @@ def qualifier_first_seen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def qualifier_value_counts(distinct: DataFrame) -> DataFrame:
-    """How often each qualifier name takes each value (values compared as text)."""
-    d = distinct
-    pairs = d.select(F.explode(object_map(F.col("qualifiers"))).alias("name", "value"))
-    return pairs.groupBy("name", "value").agg(F.count(F.lit(1)).alias("n_events"))
+    """How often each qualifier name takes each value: the text of a string, the JSON text of anything else."""
+    pairs = distinct.select(F.explode(object_map(mark_numbers(F.col("qualifiers")))).alias("name", "value"))
+    value = F.coalesce(unmark_numbers(F.col("value")), F.lit("null"))
+    return pairs.groupBy("name", value.alias("value")).agg(F.count(F.lit(1)).alias("n_events"))
 
 
 def qualifier_value_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -740,9 +740,8 @@ def union_event_stores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compact.select(*cols).unionByName(wide.select(*cols))
 
 
-def wide_column_fill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Non-null count and fill ratio of each qualifier column of the wide table, in one pass."""
-    wide = tables.wide_events(spark, tables_dir)
+def wide_column_fill(wide: DataFrame) -> DataFrame:
+    """Non-null count and fill ratio of each qualifier column of a wide table, in one pass."""
     qcols = [c for c in wide.columns if c not in FIXED_EVENT_COLUMNS]
     counts = wide.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(f"`{c}`")).alias(c) for c in qcols])
     stacked = counts.select(
@@ -752,5 +751,10 @@ def wide_column_fill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stacked.select(
         F.col("s.name").alias("name"),
         F.col("s.n").cast("long").alias("n_non_null"),
-        (F.col("s.n") / F.col("_rows")).alias("fill"),
+        F.try_divide(F.col("s.n"), F.col("_rows")).alias("fill"),
     )
+
+
+def wide_column_fill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null count and fill ratio of each qualifier column of the older wide event table."""
+    return wide_column_fill(tables.wide_events(spark, tables_dir))
