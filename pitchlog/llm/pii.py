@@ -27,6 +27,14 @@ SPANS = "_pii_spans"
 THRESHOLD = 0.6
 NEAR = 40
 MAIL = r"A-Za-z0-9._%+-"
+#: Account numbers have a fixed length in every country that issues them.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
 
 
 @dataclass(frozen=True)
@@ -40,6 +48,18 @@ class Kind:
     context: str = ""
 
 
+def _account_pattern() -> str:
+    """Country, check digits and as many characters as the country's numbers have, in groups of four.
+
+    With an open length a match would take in a capital word after the number.
+    """
+
+    def rest(n: int) -> str:
+        return rf"(?: ?[A-Z0-9]{{4}}){{{n // 4}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+
+    return r"\b(?:" + "|".join(rf"(?:{c.replace(' ', '|')})[0-9]{{2}}{rest(n - 4)}" for n, c in ACCOUNT_LENGTHS.items()) + r")\b"
+
+
 BASE = (
     Kind("email", rf"(?:\G|(?<![{MAIL}]))[{MAIL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]"),
@@ -47,7 +67,7 @@ BASE = (
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]"),
 )
 SCORED = (
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?\b", r"\b[A-Z]{2}[0-9]{2}", 0.4, "iban|account|bank|konto|compte|cuenta"),
+    Kind("iban", _account_pattern(), r"\b[A-Z]{2}[0-9]{2}", 0.4, "iban|account|bank|konto|compte|cuenta"),
     Kind("access_key", r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b", "AKIA|ASIA", 0.7, "key|aws|access|secret"),
     Kind("secret", r"(?i)\b(?:password|passwd|pwd|secret|token|api_?key) ?[=:] ?[\"']?[^\s\"']{8,}+[\"']?", "[=:]", 0.4, "password|passwd|pwd|secret|token|key"),
 )

@@ -62,6 +62,8 @@ PERSONAL = [
     ("😀 a@b.cc", ["email:2:8"]),
     ("IBAN GB82 WEST 1234 5698 7654 32 end", ["iban:5:32"]),
     ("GB83 WEST 1234 5698 7654 32", []),
+    ("IBAN ES91 2100 0418 4502 0005 1332 BIC CAIXESBB", ["iban:5:34"]),
+    ("IBAN BE68539007547034 BIC GKCCBEBB", ["iban:5:21"]),
     ("password=hunter2hunter2", ["secret:0:23"]),
     ("the password = something else", []),
     ("9" * 50_000 + " " + "a" * 50_000 + " " + "1.1." * 9_000, None),
