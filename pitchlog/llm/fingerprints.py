@@ -12,7 +12,8 @@ The fingerprint is the tree in text form: the root, then the leaf hashes with
 follow from the leaves.
 
 Defined results: a null text is empty, with one empty paragraph; equal texts
-have equal fingerprints in any row; an empty table gives no rows.
+have equal fingerprints in any row; every row gives one row, also where ids
+repeat or are missing; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ SECTION = 8
 DIGITS = 6
 ROOT = 32
 PIECE = rf"(?s)[^.!?\n]{{1,{LEAF}}}[.!?]*|[.!?]+"
-BLOCK = 512
 
 
 def _leaves(part: Column) -> Column:
@@ -81,57 +81,57 @@ def changed_paragraphs(a: Column, b: Column) -> Column:
     return F.flatten(F.transform(zipped, differing))
 
 
-def with_next(documents: DataFrame) -> DataFrame:
-    """(row, doc_id, text, next_row, next_text): each document with the one before it in id order, the first with the last.
+def with_next(documents: DataFrame, row: str = "doc_id") -> DataFrame:
+    """(row, doc_id, text, next_row, next_id, next_text): each document with the one before it, the first with the last.
 
-    ``next_text`` has as many characters as half of the text, which is all an
-    edit takes. Rows are ordered within fixed blocks of ids; only one row per
-    block is looked up elsewhere, so no task holds more than a block.
+    Documents are ordered by id, then by the column ``row``, with missing ids
+    last. ``row`` identifies a row: its values are unique, not null and the same
+    at every read. ``next_text`` has as many characters as half of the text,
+    which is all an edit takes.
     """
     spark = documents.sparkSession
-    ids = documents.select("doc_id", F.floor(F.length("text") / 2).alias("need"))
-    block = F.floor(F.col("doc_id") / BLOCK)
-    inside = Window.partitionBy("block").orderBy("doc_id")
-    ordered = ids.withColumn("block", block).withColumn("giver", F.lag("doc_id").over(inside))
+    texts = documents.select(F.col(row).alias("row"), "doc_id", "text")
+    order = [F.col("doc_id").asc_nulls_last(), F.col("row").asc()]
+    ids = texts.select("row", "doc_id", F.floor(F.length("text") / 2).alias("need"))
+    ordered = ids.repartitionByRange(*order).sortWithinPartitions(*order)
     path = new_run_dir(spark, "document-order")
-    ordered.write.parquet(path)
+    ordered.select("row", "need", F.monotonically_increasing_id().alias("number")).write.parquet(path)
     ordered = spark.read.parquet(path)
-    # The lowest id of a block follows the highest id of the last block before it that has any.
-    blocks = ordered.groupBy("block").agg(F.max("doc_id").alias("top")).withColumn("wide", F.floor(F.col("block") / BLOCK))
-    wide = blocks.groupBy("wide").agg(F.max(F.struct("block", "top"))["top"].alias("wide_top"))
-    before = Window.orderBy("wide")
-    wide = wide.withColumn("wide_before", F.lag("wide_top").over(before)).withColumn("last", F.max("wide_top").over(Window.partitionBy()))
-    edge = blocks.join(wide, "wide").select(
-        "block",
-        F.coalesce(F.lag("top").over(Window.partitionBy("wide").orderBy("block")), "wide_before", "last").alias("edge"),
+    # Numbers follow the order and have no gaps within a part; the first row of a part follows the last of the part before.
+    part, first = F.shiftright("number", 33).alias("part"), F.col("number").bitwiseAND((1 << 33) - 1) == 0
+    tops = ordered.groupBy(part).agg(F.max("number").alias("top"))
+    before = F.coalesce(F.lag("top").over(Window.orderBy("part")), F.max("top").over(Window.partitionBy()))
+    takers = ordered.select("*", part).join(F.broadcast(tops.select("part", before.alias("before"))), "part").select(
+        F.when(first, F.col("before")).otherwise(F.col("number") - 1).alias("number"), F.col("row").alias("taker"), "need"
     )
-    pairs = ordered.join(edge, "block").select(
-        F.coalesce("giver", "edge").alias("doc_id"), F.col("doc_id").alias("taker"), "need"
+    pairs = ordered.select("number", "row").join(takers, "number").drop("number")
+    given = texts.join(pairs, "row").select(
+        F.col("taker").alias("row"),
+        F.col("row").alias("next_row"),
+        F.col("doc_id").alias("next_id"),
+        F.expr("substring(text, 1, cast(need as int))").alias("next_text"),
     )
-    texts = documents.select("doc_id", "text")
-    given = texts.join(pairs, "doc_id").select(
-        F.col("taker"), F.col("doc_id").alias("next_id"), F.expr("substring(text, 1, cast(need as int))").alias("next_text")
-    )
-    return texts.join(given, texts["doc_id"] == given["taker"]).drop("taker")
+    return texts.join(given, "row")
 
 
 def fingerprints_job(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprints of every document and of an edit that replaces its second half, and how alike they are."""
-    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("row")
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select(place, "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     n = F.length("text")
     kept = F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 2) as int))")
-    prints = with_next(documents).select(
-        "doc_id", "next_id", n.cast("long").alias("n_chars"), "text", F.concat(kept, F.coalesce("next_text", F.lit(""))).alias("edited")
+    prints = with_next(documents, "row").select(
+        "row", "next_row", "doc_id", n.cast("long").alias("n_chars"), "text", F.concat(kept, F.coalesce("next_text", F.lit(""))).alias("edited")
     )
     prints = prints.select(
-        "doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        "row", "next_row", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint(F.col("text")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"),
     )
     path = new_run_dir(spark, "fingerprints")
     prints.write.parquet(path)
     prints = spark.read.parquet(path)
-    following = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return prints.join(following, "next_id").select(
+    following = prints.select(F.col("row").alias("next_row"), F.col("fingerprint").alias("next_fingerprint"))
+    return prints.join(following, "next_row").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),

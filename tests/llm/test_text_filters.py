@@ -106,3 +106,12 @@ def test_each_document_meets_the_next_lower_id_across_blocks(spark):
     for k, i in enumerate(ids):
         n, text = ids[k - 1], f"text {ids[k - 1]} " * 3
         assert got[i] == (n, text[: len(f"text {i} " * 3) // 2])
+
+
+def test_repeated_and_missing_ids_give_one_fingerprint_row_each(spark, tmp_path):
+    ids = [4, 5, 5, 6, None, None]
+    docs = spark.createDataFrame([(i, f"text {k} " * 3) for k, i in enumerate(ids)], "doc_id long, text string")
+    docs.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = fingerprints.fingerprints_job(spark, str(tmp_path)).collect()
+    assert collections.Counter(r["doc_id"] for r in rows) == collections.Counter(ids)
+    assert len({r["fingerprint"] for r in rows}) == len({r["edited_sha256"] for r in rows}) == len(ids)
