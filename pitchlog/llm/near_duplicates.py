@@ -238,10 +238,24 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that have a near duplicate of smaller id in their component."""
-    dropped = _saved(near_duplicates(documents, width, percent).where("not kept").select("doc_id").distinct(), "dropped")
-    gone = dropped.withColumnRenamed("doc_id", "_dropped_id")
-    return documents.join(small(gone, 16), documents["doc_id"].cast("long") == gone["_dropped_id"], "left_anti")
+    """One row of every component: the one of smallest id, and of a row without id only if no other has one.
+
+    Here every row is a document of its own, so copies go whether they share an
+    id, differ in it or have none. Of rows without shingles, those that share an
+    id leave one.
+    """
+    numbered = _saved(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), width, percent)
+    rows = found.withColumnRenamed("doc_id", "_row").join(numbered.select("_row", "doc_id"), "_row")
+    blank = F.col("n_shingles") == 0
+    group = F.struct(
+        F.when(~blank | F.col("doc_id").isNull(), F.col("component_id")).alias("component"), F.when(blank, F.col("doc_id")).alias("id")
+    )
+    rows = _saved(rows.select("_row", "doc_id", group.alias("group")), "groups")
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))["_row"]
+    kept = rows.groupBy("group").agg(best.alias("_row")).select("_row")
+    dropped = _saved(rows.select("_row").join(kept, "_row", "left_anti"), "dropped")
+    return numbered.join(small(dropped, 16), "_row", "left_anti").drop("_row")
 
 
 def near_duplicates_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -60,6 +60,14 @@ def test_near_duplicate_components_match_all_pairs(spark):
     assert {r["doc_id"] for r in left.collect()} == set(_components(texts, 5, 80).values())
 
 
+def test_one_row_is_left_of_repeated_rows_and_of_copies_without_id(spark):
+    a, b, c = _corpus(n=3)
+    rows = [(7, a), (7, a), (3, a), (None, a), (5, b), (5, b), (None, c), (None, c), (8, ""), (8, ""), (9, None)]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert left.columns == ["doc_id", "text"]
+    assert {tuple(r) for r in left.collect()} == {(3, a), (5, b), (None, c), (8, ""), (9, None)} and left.count() == 5
+
+
 def test_no_documents_have_no_duplicates(spark):
     assert near_duplicates.near_duplicates(_docs(spark, [])).count() == 0
 
