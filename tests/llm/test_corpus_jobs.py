@@ -182,6 +182,21 @@ def test_language_model_prefers_texts_like_its_training(spark):
     assert per_token[200] < per_token.loc[:199].min() and scored["n_tokens"][201] == 1 and len(scored) == len(texts)
 
 
+def test_language_model_keeps_rare_sequences_and_word_order(spark, monkeypatch):
+    monkeypatch.setattr(ppm, "HELD", 30)  # so that most sequences reach their documents through the join
+    texts = ["north wind over cold water"] * 40 + ["quartz vexing"] + ["common filler text here"] * 3_000
+    held = ["north wind over cold water", "water over north cold wind", "quartz vexing", "qvartz uexing"]
+    docs = _docs(spark, texts + held)
+    scores = {r["doc_id"] - len(texts): r["score"] for r in ppm.score_documents(docs, F.col("doc_id") >= len(texts)).collect()}
+    assert scores[0] > scores[1] + 1 and scores[2] > scores[3] + 5
+
+    grams, _ = ppm._positions([b" ".join(ppm._tokens(t)) for t in texts])
+    gram, count = np.unique(grams, return_counts=True)
+    trie = ppm.Trie(ppm._levels(gram, count, range(ppm.ORDER + 1)))
+    for i, text in enumerate(held):
+        assert scores[i] == pytest.approx(trie.log10(ppm._positions([b" ".join(ppm._tokens(text))])[0]).sum())
+
+
 def test_classifier_separates_held_out_documents(spark):
     texts = [t if i % 2 else t.upper().replace(" ", " ## ") for i, t in enumerate(_corpus(n=400))] + [None, ""]
     labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
