@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlog.operators.payload import decode_html
+from pitchlog.operators.payload import decode_html, read_match_ids
+from pitchlog.session import saved
 
 
 def list_html_files(pages: DataFrame) -> DataFrame:
@@ -41,11 +42,27 @@ def dedup_pages_by_name(listing: DataFrame) -> DataFrame:
 
 def pages_to_load(pages: DataFrame) -> DataFrame:
     """The pages a load considers: listed .html files, the smallest path per file name, with content."""
-    winners = dedup_pages_by_name(list_html_files(pages)).select("path")
-    kept = spread(pages.select("path", "modified_at", "content")).join(winners, "path", "left_semi")
+    return pages_at(pages, dedup_pages_by_name(list_html_files(pages)))
+
+
+def pages_at(pages: DataFrame, paths: DataFrame) -> DataFrame:
+    """The pages whose path is among ``paths``, with content and file name."""
+    kept = spread(pages.select("path", "modified_at", "content")).join(paths.select("path"), "path", "left_semi")
     return kept.withColumn("file_name", F.substring_index("path", "/", -1))
 
 
+def listed_match_ids(pages: DataFrame) -> DataFrame:
+    """(path, file_name, match_id) of every listed page, read without parsing events."""
+    listed = pages.filter(F.col("path").endswith(".html") & (F.col("size_bytes") > 0))
+    return saved(read_match_ids(listed.withColumn("file_name", F.substring_index("path", "/", -1))), "match-ids")
+
+
+def considered_match_ids(pages: DataFrame) -> DataFrame:
+    """The rows of ``listed_match_ids`` for the pages a load considers: the smallest path per file name."""
+    ids = listed_match_ids(pages)
+    return ids.join(dedup_pages_by_name(ids).select("path"), "path", "left_semi")
+
+
 # Splits per core when page rows are spread: pages differ in size by orders of
 # magnitude, so a few splits per core keep one large page from setting the pace.
 SPLITS_PER_CORE = 4

@@ -51,6 +51,19 @@ def with_payload_text(pages: DataFrame) -> DataFrame:
     return rest.withColumn("payload", F.when(brace > 0, F.substr("_rest", brace))).drop("_rest")
 
 
+def read_match_ids(pages: DataFrame) -> DataFrame:
+    """(path, file_name, match_id) of each page; null where the page yields no match id.
+
+    The payload is only checked to be well-formed: its events are skipped over,
+    not built, which costs a fraction of ``parse_pages``. Both give a page the
+    same match id.
+    """
+    text = with_payload_text(pages.withColumn("html", decode_html(F.col("content"))))
+    outline = F.from_json("payload", PAYLOAD_SYNTAX_DDL, PAYLOAD_JSON_OPTIONS)
+    match_id = F.expr(f"CASE WHEN {is_int('p.matchId')} THEN {as_type('p.matchId', 'int')} END")
+    return text.select("path", "file_name", F.explode(F.array(outline)).alias("p")).select("path", "file_name", match_id.alias("match_id"))
+
+
 def _event_checks():
     e = "e"
     missing = " OR ".join(

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,7 +66,29 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def saved(frame: DataFrame, label: str) -> DataFrame:
+# Folders that ``saved`` made within the innermost ``temporary_tables`` block.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, every table that ``saved`` wrote within it.
+
+    What the block returns must be ``written`` by then; only tables made by
+    this very block are touched.
+    """
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def written(frame: DataFrame, label: str) -> DataFrame:
     """The frame written once under the work root and read back.
 
     Unlike a cached frame it frees its memory, and later queries on the same
@@ -72,3 +97,12 @@ def saved(frame: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(frame.sparkSession, label)
     frame.write.parquet(path)
     return frame.sparkSession.read.parquet(path)
+
+
+def saved(frame: DataFrame, label: str) -> DataFrame:
+    """As ``written``, for a table that the ``temporary_tables`` block around it, if any, removes at its end."""
+    path = new_run_dir(frame.sparkSession, label)
+    if (made := _temporary.get()) is not None:
+        made.append(path)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)

@@ -1,9 +1,11 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from pitchlog.operators.ingest import plan_load
 from pitchlog.plans.loads import load_compact
+from pitchlog.session import saved, temporary_tables, work_root, written
 from pitchlog.sources.store import CompactStore
 from tests.pagekit import event, match_object, page_html, pages_df, qual, stored_events
 
@@ -105,6 +107,29 @@ def test_store_lays_out_by_match_date(spark, tmp_path):
     assert any(p.name == "match_date=2024-02-03" for p in (tmp_path / "events").iterdir())
 
 
+def test_pages_of_stored_matches_are_not_parsed(spark):
+    stored = stored_events(spark, [{"id": 1, "match_id": 1}, {"id": 2, "match_id": 2}])
+    plan = plan_load(_pages(spark, [1, 2, 3, 4], broken={2, 4}), stored.select("match_id"), 2)
+    assert sorted(r["path"] for r in plan.parsed.collect()) == ["/in/3 - m.html", "/in/4 - m.html"]
+    assert {r["match_id"]: r["status"] for r in plan.statuses.collect()} == {1: "skipped", 2: "skipped", 3: "loaded", 4: "error"}
+
+
+def test_a_load_leaves_only_its_results_behind(spark, tmp_path):
+    before = set(os.listdir(work_root(spark).removeprefix("file:")))
+    out = _load(spark, tmp_path, _pages(spark, [1, 2, 3], broken={2}), _store(spark, tmp_path))
+    assert set(os.listdir(work_root(spark).removeprefix("file:"))) == before
+    assert out.rows.count() == 5 and out.statuses.count() == 3 and out.rejects.count() == 1
+
+
+def test_temporary_tables_end_with_their_block(spark):
+    with temporary_tables(spark):
+        gone = saved(spark.range(3), "gone")
+        stays = written(gone, "stays")
+    assert stays.count() == 3
+    assert not os.path.exists(gone.inputFiles()[0].removeprefix("file://"))
+    assert saved(spark.range(2), "outside").count() == 2
+
+
 def test_missing_store_reads_empty(spark, tmp_path):
     store = CompactStore(spark, str(tmp_path / "nothing-here"))
     assert store.read().count() == 0 and store.max_id() == 0
