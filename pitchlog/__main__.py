@@ -11,10 +11,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pitchlog.plans import calendar, loads, models, pages, players, stored, streams, upkeep
+from pitchlog.plans import calendar, corrections, forecast, loads, models, pages, players, stored, streams, upkeep
 from pitchlog.session import build_session
 
-_MODULES = (pages, loads, calendar, stored, streams, models, players, upkeep)
+_MODULES = (pages, loads, calendar, stored, streams, models, players, upkeep, corrections, forecast)
 
 
 def jobs() -> dict:

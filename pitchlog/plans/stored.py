@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchlog.functions.qualifiers import has_key, mark_numbers, normalize_object_json, object_map, unmark_numbers
-from pitchlog.functions.text import normalize_name_udf
+from pitchlog.functions.text import normalize_name_udf, qualifier_column_name
 from pitchlog.schemas import (
     EXPORTED_EVENT_COLUMNS,
     FIXED_EVENT_COLUMNS,
@@ -80,13 +80,17 @@ def most_active_team(events: DataFrame) -> str | None:
 
 
 def team_short_passes(events: DataFrame, team: str | None) -> DataFrame:
-    """Player and minute of every successful short pass by ``team``; repeated loads stay repeated."""
+    """Player and minute of every successful short pass by ``team``; repeated loads stay repeated.
+
+    Where the table stores the pass length as a column of its own, the scan
+    filters on it and does not read the qualifier text.
+    """
     picked = events.where(
         (F.col("event_type") == PASS_TYPE) & (F.col("team_name") == F.lit(team)) & (F.col("outcome") == SUCCESSFUL)
     )
-    return picked.where(F.try_element_at(object_map(F.col("qualifiers")), F.lit("PassLength")) == "Short").select(
-        "player_name", "minuto"
-    )
+    column = qualifier_column_name("PassLength")
+    length = F.col(column) if column in events.columns else F.try_element_at(object_map(F.col("qualifiers")), F.lit("PassLength"))
+    return picked.where(length == "Short").select("player_name", "minuto")
 
 
 def team_short_passes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -399,16 +403,26 @@ def player_team_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_summary(distinct: DataFrame) -> DataFrame:
-    """One line per match: date, events, players, named teams, last minute and load copies."""
-    d = distinct
-    return d.groupBy("match_id").agg(
+    """One line per match: date, events, players, named teams, last minute and load copies.
+
+    Events are first summed per match, player and team, so counting distinct
+    players and teams works on a few dozen rows per match.
+    """
+    per_player = distinct.groupBy("match_id", "player_id", "team_id").agg(
         F.max("match_date").alias("match_date"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.countDistinct("player_id").alias("n_players"),
-        F.countDistinct(F.when(F.col("team_name").isNotNull(), F.col("team_id"))).alias("n_named_teams"),
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.col("team_name").isNotNull()).alias("named"),
         F.max("minuto").alias("last_minute"),
         F.max("copies").alias("copies"),
     )
+    return per_player.groupBy("match_id").agg(
+        F.max("match_date").alias("match_date"),
+        F.sum("n").alias("n_events"),
+        F.size(F.collect_set("player_id")).cast("long").alias("n_players"),
+        F.size(F.collect_set(F.when(F.col("named"), F.col("team_id")))).cast("long").alias("n_named_teams"),
+        F.max("last_minute").alias("last_minute"),
+        F.max("copies").alias("copies"),
+    )
 
 
 def match_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -669,21 +683,23 @@ def approx_coordinate_quantiles_job(spark: SparkSession, tables_dir: str) -> Dat
 # ---------------------------------------------------------------- data quality
 
 
+def player_name_variants(events: DataFrame) -> DataFrame:
+    """Players stored under several spellings, with the count left after normalising text.
+
+    Only their names reach the name cleaner; most players have one spelling.
+    """
+    named = events.where(F.col("player_id").isNotNull() & F.col("player_name").isNotNull())
+    spelt = named.groupBy(F.col("player_id").cast("bigint").alias("player_id")).agg(F.array_sort(F.collect_set("player_name")).alias("names"))
+    several = spelt.where(F.size("names") > 1)
+    normalized = several.select("player_id", "names", F.explode("names").alias("name")).withColumn("name", normalize_name_udf(F.col("name")))
+    return normalized.groupBy("player_id", "names").agg(F.countDistinct("name").cast("int").alias("n_names_normalized")).select(
+        "player_id", F.size("names").alias("n_names"), "n_names_normalized", "names"
+    )
+
+
 def player_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players stored under several spellings, with the count left after normalising text."""
-    named = (
-        _events(spark, tables_dir)
-        .where(F.col("player_id").isNotNull() & F.col("player_name").isNotNull())
-        .select(F.col("player_id").cast("bigint").alias("player_id"), "player_name")
-        .distinct()
-    )
-    normalized = named.withColumn("_norm", normalize_name_udf(F.col("player_name")))
-    agg = normalized.groupBy("player_id").agg(
-        F.count(F.lit(1)).cast("int").alias("n_names"),
-        F.countDistinct("_norm").cast("int").alias("n_names_normalized"),
-        F.array_sort(F.collect_list("player_name")).alias("names"),
-    )
-    return agg.where(F.col("n_names") > 1)
+    return player_name_variants(_events(spark, tables_dir))
 
 
 def event_limits_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,14 +1,17 @@
-"""Upkeep of the event tables: repair after double loads, and which qualifiers deserve their own column."""
+"""Upkeep of the event tables: repair after double loads, and qualifiers with a column of their own."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchlog.functions.text import qualifier_name_of_column
+from pitchlog.functions.qualifiers import mark_numbers, object_map, unmark_numbers
+from pitchlog.functions.text import qualifier_column_name, qualifier_name_of_column
 from pitchlog.plans.stored import NON_ID_COLUMNS, distinct_events, wide_column_fill
 from pitchlog.schemas import EXPORTED_EVENT_COLUMNS
-from pitchlog.session import saved
+from pitchlog.session import saved, written
 from pitchlog.sources import tables
 
 
@@ -56,3 +59,34 @@ def qualifier_column_promotion_job(spark: SparkSession, tables_dir: str) -> Data
     """Which wide qualifier columns are full enough and read often enough to deserve their own column."""
     runs = spark.read.parquet(tables.table_path(tables_dir, "job_runs"))
     return qualifier_column_promotion(tables.wide_events(spark, tables_dir), runs)
+
+
+# The qualifier that the shipped short-pass query filters on has its own column whatever the log of runs says.
+ALWAYS_PROMOTED = ("PassLength",)
+
+
+def with_qualifier_columns(events: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The events with one text column per qualifier name beside the JSON text, named as in the wide table.
+
+    A column holds the text of a JSON string or the JSON text of any other
+    value; it is null where the key is absent or its value is null.
+    """
+    qualifiers = object_map(mark_numbers(F.col("qualifiers")))
+    columns = {qualifier_column_name(name): unmark_numbers(F.try_element_at("_qualifiers", F.lit(name))) for name in sorted(names)}
+    # The map sits in a generator, so that it is parsed once and not once per column.
+    return events.select("*", F.explode(F.array(qualifiers)).alias("_qualifiers")).withColumns(columns).drop("_qualifiers")
+
+
+def promoted_names(wide: DataFrame, runs: DataFrame) -> list[str]:
+    """The qualifiers to store as columns; at most one for each column of the wide table."""
+    promoted = qualifier_column_promotion(wide, runs).where("promote").select("name").collect()
+    return sorted({*ALWAYS_PROMOTED, *(row["name"] for row in promoted)})
+
+
+def promote_qualifier_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event table written anew with often-read qualifiers as columns; returns their values as read back."""
+    runs = spark.read.parquet(tables.table_path(tables_dir, "job_runs"))
+    names = promoted_names(tables.wide_events(spark, tables_dir), runs)
+    events = written(with_qualifier_columns(tables.match_events(spark, tables_dir), names), "events-with-qualifier-columns")
+    pairs = F.array(*[F.struct(F.lit(name).alias("name"), F.col(qualifier_column_name(name)).alias("value")) for name in names])
+    return events.select("id", F.inline(pairs)).where("value IS NOT NULL")
