@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlog.session import new_run_dir
-
-
-def _saved(frame: DataFrame, label: str) -> DataFrame:
-    path = new_run_dir(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
+from pitchlog.session import saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     grow with the logarithm of the longest path. Minima are combined before
     shuffling, and every round is written, so its lineage stays short.
     """
-    edges = _saved(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
+    edges = saved(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
@@ -30,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = large.groupBy("u").agg(F.min("v").alias("low"))
         joined = large.join(lowest, "u")
         small = joined.where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        new = _saved(small.unionByName(lowest.withColumnRenamed("low", "v")).distinct(), "links")
+        new = saved(small.unionByName(lowest.withColumnRenamed("low", "v")).distinct(), "links")
         # Nothing left to do once every id has one link and no link's end has a link of its own.
         ends = new.select(F.col("v").alias("u")).distinct().join(new, "u", "left_semi")
         settled = new.count() == new.select("u").distinct().count() and ends.isEmpty()

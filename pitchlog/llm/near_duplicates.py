@@ -6,12 +6,15 @@ documents by its own sequence of MinHash values, so documents with the longest
 common prefix become neighbours. A region is what shares the first ``ROOT``
 values of a tree.
 
-Candidates are drawn in two passes. The first compares direct neighbours in
-every tree, which joins large groups of copies with about one comparison per
-document and tree. The second walks every tree and compares each document with
-the neighbours that are not yet in its component, going deeper along the order
-where a region is dense. Neighbours whose signatures agree too rarely for the
-similarity asked are passed over; every link is confirmed on the full sets.
+Candidates are drawn as deep as each region needs. Direct neighbours in every
+tree come first, which joins large groups of copies with about one comparison
+per document and tree. Then regions of up to ``REACH`` further documents are
+compared throughout, where components still differ and signatures agree often
+enough for the similarity asked; these links are confirmed on the full sets.
+Denser regions that hold more than one component are split into blocks, and
+every two blocks are compared in one task by counting common shingles with a
+matrix product. Of the links found there, only as many as join the documents
+leave the task.
 
 Defined results: a null or blank text has no shingles and links with nothing; a
 text shorter than a shingle is one shingle; rows that share a document id are
@@ -29,13 +32,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlog.llm.components import connected_components
-from pitchlog.session import new_run_dir
+from pitchlog.session import saved
 
 TREES = 16
 DEPTH = 8
 ROOT = 3
 REACH = 32
-MEMORY = 1_000_000
+# Hashes of this many words of up to 32 bytes are remembered in each task.
+MEMORY = 1 << 17
+# Documents and shingles that two blocks of a dense region should hold at most.
+BLOCK_DOCUMENTS = 2048
+BLOCK_SHINGLES = 4 << 20
+COLUMNS = 2048
 BROADCAST_BYTES = 32 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORDS: dict[bytes, int] = {}
@@ -46,15 +54,21 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _word_hash(word: bytes) -> int:
+    known = _WORDS.get(word)
+    if known is None:
+        known = xxhash.xxh64_intdigest(word)
+        if len(word) <= 32:
+            if len(_WORDS) >= MEMORY:
+                _WORDS.clear()
+            _WORDS[word] = known
+    return known
+
+
 def shingles(text: str | None, width: int) -> np.ndarray:
     """The sorted distinct 64-bit hashes of the text's word shingles."""
     words = (text or "").encode("utf-8", "replace").lower().split()
-    if len(_WORDS) > MEMORY:
-        _WORDS.clear()
-    for w in words:
-        if w not in _WORDS:
-            _WORDS[w] = xxhash.xxh64_intdigest(w)
-    ids = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
+    ids = np.fromiter(map(_word_hash, words), np.uint64, len(words))
     width = min(width, len(ids))
     if not width:
         return ids
@@ -184,29 +198,87 @@ def _confirm(percent: int) -> Callable:
     return run
 
 
-def _saved(frame: DataFrame, label: str) -> DataFrame:
-    path = new_run_dir(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
 def small(frame: DataFrame, bytes_per_row: int) -> DataFrame:
     """The frame marked for broadcast if its counted rows fit; otherwise Spark joins it by shuffling."""
     return F.broadcast(frame) if frame.count() * bytes_per_row <= BROADCAST_BYTES else frame
 
 
-def _links(nodes: DataFrame, texts: DataFrame, reach: int, width: int, percent: int) -> DataFrame:
-    """Confirmed links among the nodes (doc_id, component, signature) whose components differ."""
-    branches = nodes.mapInArrow(_branches, "region long, path binary, doc_id long, component long")
-    ordered = branches.repartition("region").sortWithinPartitions("region", "path", "doc_id")
-    pairs = _saved(ordered.mapInArrow(_neighbours(reach, percent), "a long, b long").distinct(), "candidates")
+def _joining_links(similar: np.ndarray) -> list[tuple[int, int]]:
+    """Links of a symmetric matrix that join the same rows as all of them, one less than the rows of each group."""
+    links, waiting = [], np.ones(len(similar), bool)
+    for start in np.flatnonzero(similar.any(axis=1)):
+        if not waiting[start]:
+            continue
+        waiting[start], reached = False, [start]
+        while reached:
+            row = reached.pop()
+            new = np.flatnonzero(similar[row] & waiting)
+            waiting[new] = False
+            links += [(row, other) for other in new]
+            reached.extend(new)
+    return links
+
+
+def _compare_all(percent: int) -> Callable:
+    """Links between the documents of a group (doc_id, component, shingles), enough to join all that are linked."""
+
+    def run(group: pa.Table) -> pa.Table:
+        doc, component = group["doc_id"].to_numpy(), group["component"].to_numpy()
+        sets = [np.frombuffer(s.as_py(), np.uint64) for s in group["shingles"]]
+        size = np.array([len(s) for s in sets])
+        _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owner, shared = np.repeat(np.arange(len(sets)), size), times > 1
+        number, use = np.cumsum(shared) - 1, shared[shingle]
+        owner, shingle = owner[use], number[shingle[use]]
+        order = np.argsort(shingle, kind="stable")
+        owner, shingle = owner[order], shingle[order]
+        common = np.zeros((len(sets), len(sets)), np.float32)
+        for start in range(0, int(shared.sum()), COLUMNS):
+            a, b = np.searchsorted(shingle, [start, start + COLUMNS])
+            held = np.zeros((len(sets), COLUMNS), np.float32)
+            held[owner[a:b], shingle[a:b] - start] = 1
+            common += held @ held.T
+        both = common.astype(np.int64)
+        similar = 100 * both >= percent * (size[:, None] + size[None, :] - both)
+        similar &= component[:, None] != component[None, :]
+        links = np.array(_joining_links(similar), np.int64).reshape(-1, 2)
+        return pa.table({"a": doc[links[:, 0]], "b": doc[links[:, 1]]})
+
+    return run
+
+
+BRANCHES = "region long, path binary, doc_id long, component long"
+
+
+def _confirmed(ordered: DataFrame, texts: DataFrame, reach: int, width: int, percent: int) -> DataFrame:
+    """Confirmed links between rows up to ``reach`` apart, for branches ordered within their regions."""
+    pairs = saved(ordered.mapInArrow(_neighbours(reach, percent), "a long, b long").distinct(), "candidates")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = texts.join(small(ids, 16), "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, shingles binary")
-    sets = _saved(sets.dropDuplicates(["doc_id"]), "shingles")
+    sets = _shingle_sets(texts, ids, width)
     x, y = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(s)) for k, s in (("a", "x"), ("b", "y")))
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_confirm(percent), "a long, b long")
 
 
+def _shingle_sets(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    sets = texts.join(small(ids, 16), "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, shingles binary")
+    return saved(sets.dropDuplicates(["doc_id"]), "shingles")
+
+
+def _in_order(branches: DataFrame) -> DataFrame:
+    return branches.repartition("region").sortWithinPartitions("region", "path", "doc_id")
+
+
+def _dense_links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links within regions of any size, from (region, blocks, doc_id, component)."""
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    # Every two blocks meet once; a region of one block is compared as it is.
+    other = F.explode(F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: (k != F.col("own")) | (F.col("blocks") == 1)))
+    dealt = members.withColumn("own", own).select("*", other.alias("other"))
+    dealt = dealt.select("region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "component")
+    sets = _shingle_sets(texts, members.select("doc_id").distinct(), width)
+    return dealt.join(sets, "doc_id").groupBy("region", "i", "j").applyInArrow(_compare_all(percent), "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every document (doc_id, text).
 
@@ -216,18 +288,31 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profile = "doc_id long, n_shingles long, key binary, signature binary"
-    profiles = _saved(texts.mapInArrow(_profile(width), profile), "profiles")
+    profiles = saved(texts.mapInArrow(_profile(width), profile), "profiles")
     sets = profiles.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first"))
-    sets = _saved(sets, "distinct-sets")
+    sets = saved(sets, "distinct-sets")
     nodes = profiles.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    nodes = _saved(nodes.select("doc_id", F.col("doc_id").alias("component"), "signature"), "nodes")
+    nodes = saved(nodes.select("doc_id", F.col("doc_id").alias("component"), "n_shingles", "signature"), "nodes")
 
-    links = _saved(_links(nodes, texts, 1, width, percent), "links")
+    links = saved(_confirmed(_in_order(nodes.mapInArrow(_branches, BRANCHES)), texts, 1, width, percent), "links")
     found = connected_components(links)
     named = nodes.drop("component").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    named = _saved(named.withColumn("component", F.coalesce("component", "doc_id")), "nodes")
-    more = _links(named, texts, REACH, width, percent)
-    found = connected_components(links.unionByName(more))
+    named = saved(named.withColumn("component", F.coalesce("component", "doc_id")), "nodes")
+    branches = named.mapInArrow(_branches, BRANCHES)
+    # A region is dense if some of its rows lie more than REACH apart.
+    regions = branches.select("region", "doc_id", "component").groupBy("region").agg(
+        F.count("*").alias("n"), (F.min("component") != F.max("component")).alias("open")
+    )
+    dense = small(saved(regions.where(F.col("n") > REACH + 1), "dense-regions"), 32)
+    more = _confirmed(_in_order(branches.join(dense, "region", "left_anti")), texts, REACH, width, percent)
+    members = branches.select("region", "doc_id", "component").join(dense.where("open"), "region")
+    members = saved(members.join(named.select("doc_id", "n_shingles"), "doc_id"), "dense-members")
+    blocks = members.groupBy("region").agg(
+        F.ceil(F.greatest(2 * F.count("*") / BLOCK_DOCUMENTS, 2 * F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
+    )
+    blocks = blocks.withColumn("blocks", F.when(F.col("blocks") <= 2, F.lit(1)).otherwise(F.col("blocks")).cast("long"))
+    within = _dense_links(members.join(small(blocks, 32), "region"), texts, width, percent)
+    found = connected_components(links.unionByName(more).unionByName(within))
 
     first = sets.join(found.withColumnRenamed("id", "first"), "first", "left")
     first = first.select("key", F.coalesce("component", "first").alias("component"))
@@ -244,17 +329,17 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     id, differ in it or have none. Of rows without shingles, those that share an
     id leave one.
     """
-    numbered = _saved(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    numbered = saved(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     found = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), width, percent)
     rows = found.withColumnRenamed("doc_id", "_row").join(numbered.select("_row", "doc_id"), "_row")
     blank = F.col("n_shingles") == 0
     group = F.struct(
         F.when(~blank | F.col("doc_id").isNull(), F.col("component_id")).alias("component"), F.when(blank, F.col("doc_id")).alias("id")
     )
-    rows = _saved(rows.select("_row", "doc_id", group.alias("group")), "groups")
+    rows = saved(rows.select("_row", "doc_id", group.alias("group")), "groups")
     best = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))["_row"]
     kept = rows.groupBy("group").agg(best.alias("_row")).select("_row")
-    dropped = _saved(rows.select("_row").join(kept, "_row", "left_anti"), "dropped")
+    dropped = saved(rows.select("_row").join(kept, "_row", "left_anti"), "dropped")
     return numbered.join(small(dropped, 16), "_row", "left_anti").drop("_row")
 
 

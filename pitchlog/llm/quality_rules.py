@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlog.llm.near_duplicates import small
 from pitchlog.llm.words import bind, words_of
 from pitchlog.session import new_run_dir
 
@@ -259,18 +260,21 @@ def judge(measured: DataFrame, rules: list[Rule]) -> DataFrame:
     )
 
 
+def _measured_once(documents: DataFrame) -> DataFrame:
+    """``measure`` behind a generator, so that filters on the statistics do not compute them again."""
+    return measure(documents).withColumn(STATS, F.explode(F.array(STATS)))
+
+
 def filter_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass the base checks and the learned rules, with their own columns.
+    """The documents that pass the base checks and the learned rules, with their own columns, whatever their names.
 
-    The measured documents are written once to the run folder, so learning and
-    filtering share one pass over the texts and nothing is shuffled.
+    Labelled documents are measured first, to learn from; then all documents are
+    measured and filtered as they are read. Texts are neither shuffled nor written.
     """
-    spark = documents.sparkSession
-    path = new_run_dir(spark, "quality-measured")
-    measure(documents).write.parquet(path)
-    measured = spark.read.parquet(path)
-    judged = judge(measured, learn(measured, labels))
-    return judged.where(F.col(STATS)["kept"]).select(*documents.columns)
+    labelled = small(labels.where("quality IS NOT NULL").select("doc_id").distinct(), 16)
+    rules = learn(_measured_once(documents.select("doc_id", "text").join(labelled, "doc_id", "left_semi")), labels)
+    whole = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"), "text")
+    return judge(_measured_once(whole), rules).where(F.col(STATS)["kept"]).select("document.*")
 
 
 def quality_rules_job(spark: SparkSession, tables: str) -> DataFrame:

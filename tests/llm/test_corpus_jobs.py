@@ -60,6 +60,32 @@ def test_near_duplicate_components_match_all_pairs(spark):
     assert {r["doc_id"] for r in left.collect()} == set(_components(texts, 5, 80).values())
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_DOCUMENTS, 300])
+def test_large_groups_of_edited_copies_fall_into_their_exact_components(spark, monkeypatch, block):
+    """Copies of one text with 2 to 13 changed words: most are not linked, and the rest must not fall apart."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", block)
+    rng, base, texts = random.Random(6), [f"w{i}" for i in range(200)], []
+    for _ in range(4_000):
+        words = list(base)
+        for place in rng.sample(range(200), rng.randint(2, 13)):
+            words[place] = f"x{rng.randrange(10**9)}"
+        texts.append(" ".join(words))
+    kept = np.zeros((len(texts), 198), np.float32)  # which shingles of the base text each copy still has
+    sizes = np.zeros(len(texts))
+    for i, text in enumerate(texts):
+        words = text.split()
+        kept[i] = [words[k : k + 3] == base[k : k + 3] for k in range(198)]
+        sizes[i] = len({tuple(words[k : k + 3]) for k in range(198)})
+    both = kept @ kept.T
+    linked = 100 * both >= 85 * (sizes[:, None] + sizes[None, :] - both)
+    np.fill_diagonal(linked, True)
+    component = np.arange(len(texts))
+    while ((low := np.where(linked, component[None, :], len(texts)).min(axis=1)) < component).any():
+        component = low
+    got = near_duplicates.near_duplicates(_docs(spark, texts), width=3, percent=85).toPandas().sort_values("doc_id")
+    assert (got["component_id"].to_numpy() == component).all() and 1_000 < len(set(component)) < 3_900
+
+
 def test_one_row_is_left_of_repeated_rows_and_of_copies_without_id(spark):
     a, b, c = _corpus(n=3)
     rows = [(7, a), (7, a), (3, a), (None, a), (5, b), (5, b), (None, c), (None, c), (8, ""), (8, ""), (9, None)]
