@@ -2,14 +2,13 @@
 
 A text is a tree: lines are paragraphs, and up to ``SECTION`` paragraphs form a
 section. A paragraph is cut after each sentence mark and at the latest after
-``LEAF`` characters; each cut is a leaf with a short hash. A paragraph's hash
-covers its leaves, a section's its paragraphs, and the root its sections and
-the whole text. Equal roots mean equal texts; where two trees differ,
-following the differing hashes down finds the edited paragraphs.
+``LEAF`` characters; each cut is a leaf with a 64-bit hash. A paragraph's hash
+is that of its leaves, a section's that of its paragraphs, and the root that of
+its sections. Equal roots mean equal texts; where two trees differ, following
+the differing hashes down finds the edited paragraphs.
 
-The fingerprint is the tree in text form: the root, then the leaf hashes with
-``/`` after each section and ``.`` after each other paragraph; inner hashes
-follow from the leaves.
+The fingerprint is the tree in text form: the root, then the last digits of each
+leaf's hash with ``/`` after each section and ``.`` after each other paragraph.
 
 Defined results: a null text is empty, with one empty paragraph; equal texts
 have equal fingerprints in any row; every row gives one row, also where ids
@@ -32,19 +31,30 @@ PIECE = rf"(?s)[^.!?\n]{{1,{LEAF}}}[.!?]*|[.!?]+"
 
 
 def _leaves(part: Column) -> Column:
-    short = lambda piece: F.lpad(F.lower(F.hex(F.xxhash64(piece).bitwiseAND(F.lit(16**DIGITS - 1)))), DIGITS, "0")
-    return F.array_join(F.transform(F.regexp_extract_all(part, F.lit(PIECE), F.lit(0)), short), "")
+    """The leaf hashes of a paragraph, 16 hexadecimal digits each, in one text."""
+    digits = lambda piece: F.lpad(F.lower(F.hex(F.xxhash64(piece))), 16, "0")
+    return F.array_join(F.transform(F.regexp_extract_all(part, F.lit(PIECE), F.lit(0)), digits), "")
+
+
+def root_hash(paragraphs: Column) -> Column:
+    """The hash of the sections' hashes, which are those of their paragraphs' hashes, and so on down to the leaves."""
+
+    def over_sections(hashes: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(hashes), F.lit(SECTION))
+        return F.sha2(F.array_join(F.transform(starts, lambda i: F.sha2(F.array_join(F.slice(hashes, i, SECTION), ""), 256)), ""), 256)
+
+    return F.substring(bind(F.transform(paragraphs, lambda leaves: F.sha2(leaves, 256)), over_sections), 1, ROOT)
 
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text."""
 
-    def tree(body: Column) -> Column:
+    def tree(paragraphs: Column) -> Column:
         end = lambda i: F.when(i % SECTION == SECTION - 1, "/").otherwise(".")
-        paragraphs = F.transform(F.split(body, "\n"), lambda p, i: F.concat(_leaves(p), end(i)))
-        return F.concat(F.substring(F.sha2(body, 256), 1, ROOT), F.lit(":"), F.array_join(paragraphs, ""))
+        short = lambda leaves: F.regexp_replace(leaves, f".{{{16 - DIGITS}}}(.{{{DIGITS}}})", "$1")
+        return F.concat(root_hash(paragraphs), F.lit(":"), F.array_join(F.transform(paragraphs, lambda p, i: F.concat(short(p), end(i))), ""))
 
-    return bind(F.coalesce(text, F.lit("")), tree)
+    return bind(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _leaves), tree)
 
 
 def _leaf_hashes(print_: Column) -> Column:
@@ -87,7 +97,9 @@ def with_next(documents: DataFrame, row: str = "doc_id") -> DataFrame:
     Documents are ordered by id, then by the column ``row``, with missing ids
     last. ``row`` identifies a row: its values are unique, not null and the same
     at every read. ``next_text`` has as many characters as half of the text,
-    which is all an edit takes.
+    which is all an edit takes. Both joins below read the same columns of the
+    texts by the same key, so one exchange of the texts serves both as long as
+    the caller keeps ``next_id``.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(row).alias("row"), "doc_id", "text")
@@ -121,10 +133,10 @@ def fingerprints_job(spark: SparkSession, tables: str) -> DataFrame:
     n = F.length("text")
     kept = F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 2) as int))")
     prints = with_next(documents, "row").select(
-        "row", "next_row", "doc_id", n.cast("long").alias("n_chars"), "text", F.concat(kept, F.coalesce("next_text", F.lit(""))).alias("edited")
+        "row", "next_row", "next_id", "doc_id", n.cast("long").alias("n_chars"), "text", F.concat(kept, F.coalesce("next_text", F.lit(""))).alias("edited")
     )
     prints = prints.select(
-        "row", "next_row", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        "row", "next_row", "next_id", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint(F.col("text")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"),
     )
     path = new_run_dir(spark, "fingerprints")
@@ -132,7 +144,7 @@ def fingerprints_job(spark: SparkSession, tables: str) -> DataFrame:
     prints = spark.read.parquet(path)
     following = prints.select(F.col("row").alias("next_row"), F.col("fingerprint").alias("next_fingerprint"))
     return prints.join(following, "next_row").select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        "doc_id", "next_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )

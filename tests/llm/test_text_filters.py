@@ -1,10 +1,12 @@
 """Quality rules, personal data and fingerprints on small texts made up for the tests."""
 
 import collections
+import hashlib
 import random
 import re
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from pitchlog.llm import fingerprints, pii, quality_rules
@@ -99,6 +101,37 @@ def test_fingerprints_tell_equality_and_locate_edits(spark):
     assert [r["changed"] for r in rows] == [[1], [], [], [0]]
 
 
+def _tree(text):
+    """The root and the short leaf hashes of a text, built plainly from the bottom up."""
+    sha = lambda x: hashlib.sha256(x.encode()).hexdigest()
+    leaves = [[f"{xxhash.xxh64_intdigest(piece, 42):016x}" for piece in re.findall(r"[^.!?\n]{1,48}[.!?]*|[.!?]+", line)] for line in text.split("\n")]
+    hashes = [sha("".join(line)) for line in leaves]
+    root = sha("".join(sha("".join(hashes[i : i + 8])) for i in range(0, len(hashes), 8)))
+    return root[:32], {leaf[-6:] for line in leaves for leaf in line}
+
+
+def _near(a, b):
+    (x, p), (y, q) = _tree(a), _tree(b)
+    return 1.0 if x == y else 2 * len(p & q) / max(1, len(p) + len(q))
+
+
+def test_fingerprints_of_edited_texts_match_trees_built_plainly(spark, tmp_path):
+    rng = random.Random(8)
+    sentences = ["Short one.", "Is it? No!", "a line without an end that is a good deal longer than one leaf can be", "é😀 ok...", "\n", "\n\n"]
+    texts = [" ".join(rng.choice(sentences) for _ in range(rng.randint(0, 40))) for _ in range(60)] + ODD + ["same"] * 2
+    _docs(spark, texts).repartition(4).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r["doc_id"]: r for r in fingerprints.fingerprints_job(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        text, following = text or "", texts[i - 1] or ""
+        half = len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        row = rows[i]
+        assert (row["n_chars"], row["next_id"]) == (len(text), (i - 1) % len(texts))
+        assert row["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        assert row["fingerprint"].split(":")[0] == _tree(text)[0] and row["edited_fingerprint"].split(":")[0] == _tree(edited)[0]
+        assert (row["near_edited"], row["near_next"]) == (pytest.approx(_near(text, edited)), pytest.approx(_near(text, following)))
+
+
 def test_each_document_meets_the_next_lower_id_across_blocks(spark):
     ids = [3, 4, 511, 512, 5_000, 900_000, 900_001, 10_000_000]
     docs = spark.createDataFrame([(i, f"text {i} " * 3) for i in ids], "doc_id long, text string")
