@@ -9,7 +9,7 @@ from pitchlog.llm.near_duplicates import drop_near_duplicates
 from pitchlog.llm.packing import pack_documents
 from pitchlog.llm.pii import mask_personal_data
 from pitchlog.llm.quality_rules import filter_documents
-from pitchlog.session import new_run_dir
+from pitchlog.session import new_run_dir, temporary_tables
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,6 +45,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         path = new_run_dir(spark, f"pipeline-{name}")
-        stage(spark, docs, sf_dir).write.parquet(path)
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
