@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlog.llm.components import connected_components
-from pitchlog.session import saved
+from pitchlog.session import saved, temporary_tables, written
 
 TREES = 16
 DEPTH = 8
@@ -329,17 +329,20 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     id, differ in it or have none. Of rows without shingles, those that share an
     id leave one.
     """
+    spark = documents.sparkSession
     numbered = saved(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    found = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), width, percent)
-    rows = found.withColumnRenamed("doc_id", "_row").join(numbered.select("_row", "doc_id"), "_row")
-    blank = F.col("n_shingles") == 0
-    group = F.struct(
-        F.when(~blank | F.col("doc_id").isNull(), F.col("component_id")).alias("component"), F.when(blank, F.col("doc_id")).alias("id")
-    )
-    rows = saved(rows.select("_row", "doc_id", group.alias("group")), "groups")
-    best = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))["_row"]
-    kept = rows.groupBy("group").agg(best.alias("_row")).select("_row")
-    dropped = saved(rows.select("_row").join(kept, "_row", "left_anti"), "dropped")
+    # Signatures, shingles and links go as soon as it is known which rows to drop.
+    with temporary_tables(spark):
+        found = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), width, percent)
+        rows = found.withColumnRenamed("doc_id", "_row").join(numbered.select("_row", "doc_id"), "_row")
+        blank = F.col("n_shingles") == 0
+        group = F.struct(
+            F.when(~blank | F.col("doc_id").isNull(), F.col("component_id")).alias("component"), F.when(blank, F.col("doc_id")).alias("id")
+        )
+        rows = saved(rows.select("_row", "doc_id", group.alias("group")), "groups")
+        best = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))["_row"]
+        kept = rows.groupBy("group").agg(best.alias("_row")).select("_row")
+        dropped = written(rows.select("_row").join(kept, "_row", "left_anti"), "dropped")
     return numbered.join(small(dropped, 16), "_row", "left_anti").drop("_row")
 
 
