@@ -8,13 +8,16 @@ left goes to the documents with the smallest exponential keys, -ln(u) / quality
 
 The cut in each source is found without sorting it: sizes are summed per
 (source, key cell), running totals over the cells find the one in which the
-budget ends, and only the documents of that cell are sorted. Documents are
-then chosen by comparing their key with the cut, so texts are never shuffled.
+budget ends, and only the documents of that cell are sorted. Cells are of equal
+width in the key's logarithm, so that none holds more than a small share of a
+source, whatever its documents' quality. Documents are then chosen by comparing
+their key with the cut, so texts are never shuffled.
 
 Defined results: a null text has size 0 and is taken only by complete passes; a
-null source is a source of its own, last in order; equal keys are ordered by
-document id and size, and identical rows share one decision; an empty table
-gives no rows. Keys come from document ids, so reruns agree.
+null source is a source of its own, last in order; rows that share an id, have
+none or repeat each other are drawn one by one; an empty table gives no rows;
+other columns keep their values, whatever their names. Keys come from ids and
+texts, so reruns agree; only among identical rows is it open which are taken.
 """
 
 from __future__ import annotations
@@ -22,14 +25,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitchlog.llm.near_duplicates import small
 from pitchlog.llm.words import words_of
-from pitchlog.session import new_run_dir
+from pitchlog.operators.ordering import exclusive_running_sum
+from pitchlog.session import saved
 
 WEIGHTS = (5, 2, 1)
 BUDGET = 1.5
 MAX_PASSES = 2
-CELLS = 4096
-MIX = "_mix"
+CELLS = 1024
 NO_SOURCE = ""
 
 
@@ -40,60 +44,62 @@ def quality_weight(text: Column) -> Column:
     return F.greatest(F.lit(0.1), plain * plain)
 
 
-def _fill(sizes: list[tuple[float, int]], budget: float, passes: float) -> list[float]:
-    """Targets for (weight, size) sources: the budget by weight, capped at ``passes`` sizes, excess shared again."""
-    targets, free = [0.0] * len(sizes), set(range(len(sizes)))
-    while free:
-        weight = sum(sizes[i][0] for i in free)
-        full = {i for i in free if budget * sizes[i][0] / weight > passes * sizes[i][1]}
-        if not full:
-            for i in free:
-                targets[i] = budget * sizes[i][0] / weight
+def source_targets(totals: DataFrame) -> DataFrame:
+    """(slot, source_size, target) for sources of (slot, size): the budget by weight, at most ``MAX_PASSES`` sizes each.
+
+    A source is full if its limit lies below its share. The share per weight
+    grows as the excess of full sources goes to the others, until no more fill.
+    """
+    places = totals.select("slot", "size").sort(F.col("slot") == NO_SOURCE, "slot")
+    # Ids that follow a global sort grow with it, but have gaps between partitions.
+    placed = saved(places.withColumn("place", F.monotonically_increasing_id()).withColumn("one", F.lit(1)), "sources")
+    weight = F.element_at(F.array(*map(F.lit, WEIGHTS)), (F.col("position") % len(WEIGHTS) + 1).cast("int"))
+    ranked = exclusive_running_sum(placed, "place", "one", "position")
+    sources = saved(ranked.select("slot", "size", weight.alias("weight")), "weights")
+    most = MAX_PASSES * F.col("size")
+    budget, share, full = BUDGET * (sources.agg(F.sum("size")).head()[0] or 0), 0.0, -1
+    while True:
+        filled = most < share * F.col("weight")
+        now, taken, weights = sources.agg(
+            F.count_if(filled), F.sum(F.when(filled, most).otherwise(0)), F.sum(F.when(filled, 0).otherwise(F.col("weight")))
+        ).head()
+        if now == full or not weights:
             break
-        for i in full:
-            targets[i] = float(passes * sizes[i][1])
-            budget -= targets[i]
-        free -= full
-    return targets
-
-
-def _targets(totals: DataFrame) -> DataFrame:
-    """(slot, source_size, target): one small row per source, in code point order with null last."""
-    rows = sorted(totals.collect(), key=lambda r: (r["slot"] == NO_SOURCE, r["slot"].encode("utf-32-be")))
-    sizes = [(WEIGHTS[i % len(WEIGHTS)], r["size"]) for i, r in enumerate(rows)]
-    filled = _fill(sizes, BUDGET * sum(s for _, s in sizes), MAX_PASSES)
-    return totals.sparkSession.createDataFrame(
-        [(r["slot"], r["size"], t) for r, t in zip(rows, filled)], "slot string, source_size long, target double"
-    )
+        full, share = now, (budget - taken) / weights
+    target = F.least(most.cast("double"), share * F.col("weight"))
+    return sources.select("slot", F.col("size").alias("source_size"), target.alias("target"))
 
 
-def mix_documents(documents: DataFrame, seed: int = 17) -> DataFrame:
-    """The documents with an added struct ``_mix``: size, source_size, target, passes and taken words.
+def mix_documents(documents: DataFrame, keep: list[str] | None = None, seed: int = 17) -> DataFrame:
+    """Every document as a struct ``document`` of its columns (or those in ``keep``) and a struct ``mix``.
 
-    ``passes`` is how often the mix repeats a document, ``taken`` is that many
-    times its size.
+    ``mix`` has size, source_size, target, passes and taken words: ``passes`` is
+    how often the mix repeats a document, ``taken`` is that many times its size.
     """
-    spark = documents.sparkSession
     slot = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(NO_SOURCE))
     doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    uniform = (F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    key = -F.log(uniform) / quality_weight(F.col("text"))
-    drawn = F.struct(
+    hashed = F.xxhash64(doc_id, F.coalesce("text", F.lit("")), F.lit(seed))
+    uniform = (F.shiftrightunsigned(hashed, 11) + 0.5) / float(1 << 53)
+    own = F.struct(*[F.col(f"`{c}`") for c in keep or documents.columns])
+    drawn = documents.select(
+        own.alias("document"),
         slot.alias("slot"),
         F.size(words_of(F.col("text"))).cast("long").alias("size"),
-        F.struct(key.alias("key"), doc_id.alias("doc_id")).alias("draw"),
+        (-F.log(uniform) / quality_weight(F.col("text"))).alias("key"),
+        F.monotonically_increasing_id().alias("row"),
     )
-    path = new_run_dir(spark, "mixing-keys")
-    documents.select(drawn.alias("d")).select("d.*").write.parquet(path)
-    # Cells are of equal width in 1 - exp(-key), which spreads exponential keys evenly.
-    keys = spark.read.parquet(path).withColumn("cell", F.floor((1 - F.exp(-F.col("draw")["key"])) * CELLS))
+    draw = F.struct(F.floor(F.log("key") * CELLS).alias("cell"), "key", "row")
+    # Written once, so that every row keeps its number.
+    drawn = saved(drawn, "draws").select("document", "slot", "size", draw.alias("draw"))
 
-    cells = keys.groupBy("slot", "cell").agg(F.sum("size").alias("size"))
-    targets = _targets(cells.groupBy("slot").agg(F.sum("size").alias("size")))
+    keys = drawn.select("slot", "size", "draw", F.col("draw")["cell"].alias("cell"))
+    cells = saved(keys.groupBy("slot", "cell").agg(F.sum("size").alias("size")), "cells")
+    targets = source_targets(cells.groupBy("slot").agg(F.sum("size").alias("size")))
     complete = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) + 1e-12)
     targets = targets.withColumn("complete", complete).withColumn(
         "rest", F.col("target") - F.col("complete") * F.col("source_size")
     )
+    targets = saved(targets, "targets")
     before = F.sum("size").over(Window.partitionBy("slot").orderBy("cell")) - F.col("size")
     edge = (
         cells.withColumn("before", before)
@@ -101,42 +107,33 @@ def mix_documents(documents: DataFrame, seed: int = 17) -> DataFrame:
         .where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("size") >= F.col("rest")))
         .select("slot", "cell", "before", "rest")
     )
+    edge = saved(edge, "edges")
     # Within the last cell, a document is taken while that brings the source nearer to its target.
-    order = Window.partitionBy("slot").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("slot").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
     cut = (
-        keys.join(F.broadcast(edge), ["slot", "cell"])
+        keys.join(small(edge, 128), ["slot", "cell"])
         .withColumn("running", F.col("before") + F.coalesce(F.sum("size").over(order), F.lit(0)))
         .where(F.col("running") + F.col("size") / 2 <= F.col("rest"))
         .groupBy("slot")
         .agg(F.max("draw").alias("cut"))
     )
-    start = F.struct((-F.log(1 - F.col("cell") / CELLS)).alias("key"), F.lit("").alias("doc_id"))
+    start = F.struct("cell", F.lit(-1.0).alias("key"), F.lit(0).cast("long").alias("row"))
     plan = targets.join(edge.select("slot", start.alias("start")), "slot", "left").join(cut, "slot", "left")
-    plan = plan.select(
-        F.col("slot").alias("_mix_slot"),
-        F.struct("source_size", "target", "complete", F.coalesce("cut", "start").alias("cut")).alias("_mix_plan"),
-    )
-    mixed = documents.withColumn(MIX, drawn).join(F.broadcast(plan), F.col(MIX)["slot"] == F.col("_mix_slot"), "left")
-    p, d = F.col("_mix_plan"), F.col(MIX)
-    passes = p["complete"] + (F.coalesce(d["draw"] <= p["cut"], F.lit(False)) & (d["size"] > 0)).cast("long")
-    result = F.struct(
-        d["size"].alias("size"),
-        p["source_size"].alias("source_size"),
-        p["target"].alias("target"),
-        passes.alias("passes"),
-        (passes * d["size"]).alias("taken"),
+    plan = saved(plan.select("slot", "source_size", "target", "complete", F.coalesce("cut", "start").alias("cut")), "cuts")
+    passes = F.col("complete") + (F.coalesce(F.col("draw") <= F.col("cut"), F.lit(False)) & (F.col("size") > 0)).cast("long")
+    return drawn.join(small(plan, 128), "slot").select(
+        "document", F.struct("size", "source_size", "target", passes.alias("passes"), (passes * F.col("size")).alias("taken")).alias("mix")
     )
-    return mixed.withColumn(MIX, result).drop("_mix_slot", "_mix_plan")
 
 
 def repeat_documents(documents: DataFrame) -> DataFrame:
     """The mix itself: each document as often as its source's target asks, with its own columns."""
-    mixed = mix_documents(documents).where(F.col(MIX)["passes"] > 0)
-    copies = F.explode(F.array_repeat(F.lit(0), F.col(MIX)["passes"].cast("int"))).alias("_copy")
-    return mixed.select(*documents.columns, copies).drop("_copy")
+    mixed = mix_documents(documents).where("mix.passes > 0")
+    copies = F.explode(F.array_repeat("document", F.col("mix.passes").cast("int")))
+    return mixed.select(copies.alias("document")).select("document.*")
 
 
 def source_mix_job(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of every document enter a mix of one and a half times all words."""
-    mixed = mix_documents(spark.read.parquet(f"{tables}/documents.parquet"))
-    return mixed.select("doc_id", *[F.col(MIX)[c].alias(c) for c in ("size", "source_size", "target", "taken")])
+    mixed = mix_documents(spark.read.parquet(f"{tables}/documents.parquet"), keep=["doc_id"])
+    return mixed.select("document.doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken")

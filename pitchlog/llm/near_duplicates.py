@@ -18,7 +18,9 @@ leave the task.
 
 Defined results: a null or blank text has no shingles and links with nothing; a
 text shorter than a shingle is one shingle; rows that share a document id are
-one document; an empty table gives no rows; other columns are not read.
+one document; a row without id belongs to documents with the same shingles, and
+is kept, without a component, if there are none; an empty table gives no rows;
+other columns are not read.
 """
 
 from __future__ import annotations
@@ -318,7 +320,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     first = first.select("key", F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "doc_id")
     return profiles.drop("signature").join(first, "key", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
 
@@ -330,20 +332,21 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     id leave one.
     """
     spark = documents.sparkSession
-    numbered = saved(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    own = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
+    numbered = saved(documents.select(F.monotonically_increasing_id().alias("row"), own.alias("document")), "numbered")
     # Signatures, shingles and links go as soon as it is known which rows to drop.
     with temporary_tables(spark):
-        found = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), width, percent)
-        rows = found.withColumnRenamed("doc_id", "_row").join(numbered.select("_row", "doc_id"), "_row")
+        found = near_duplicates(numbered.select(F.col("row").alias("doc_id"), "document.text"), width, percent)
+        rows = found.withColumnRenamed("doc_id", "row").join(numbered.select("row", "document.doc_id"), "row")
         blank = F.col("n_shingles") == 0
         group = F.struct(
             F.when(~blank | F.col("doc_id").isNull(), F.col("component_id")).alias("component"), F.when(blank, F.col("doc_id")).alias("id")
         )
-        rows = saved(rows.select("_row", "doc_id", group.alias("group")), "groups")
-        best = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))["_row"]
-        kept = rows.groupBy("group").agg(best.alias("_row")).select("_row")
-        dropped = written(rows.select("_row").join(kept, "_row", "left_anti"), "dropped")
-    return numbered.join(small(dropped, 16), "_row", "left_anti").drop("_row")
+        rows = saved(rows.select("row", "doc_id", group.alias("group")), "groups")
+        best = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row"))["row"]
+        kept = rows.groupBy("group").agg(best.alias("row")).select("row")
+        dropped = written(rows.select("row").join(kept, "row", "left_anti"), "dropped")
+    return numbered.join(small(dropped, 16), "row", "left_anti").select("document.*")
 
 
 def near_duplicates_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -160,9 +160,11 @@ def mask_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
         tail = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(body, s["at"] + 1, F.length(body)))
         return F.aggregate(F.col(SPANS), start, step, tail)
 
-    found = find_personal_data(documents, text)
-    body = F.when(F.size(SPANS) > 0, bind(F.col(text), masked)).otherwise(F.col(text))
-    return found.withColumn(text, body).select(*documents.columns)
+    # A document's own columns travel as one struct, so that none clashes with the spans.
+    whole = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"), F.col(text).alias("text"))
+    body = F.when(F.size(SPANS) > 0, bind(F.col("text"), masked)).otherwise(F.col("text"))
+    own = [body.alias(c) if c == text else F.col("document")[c].alias(c) for c in documents.columns]
+    return find_personal_data(whole).select(*own)
 
 
 def personal_data_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,8 +10,9 @@ The network learns from at most ``MAX_LABELLED`` labelled documents, those with
 the smallest hashed ids; word vectors and scores cover all documents.
 
 Defined results: a null or empty text is scored from zero vectors; repeated
-rows are scored alike; an empty table gives no rows; without labels of both
-classes every score is the share of good labels, or one half without any.
+rows are scored alike; a row without id has no label and counts as not held out;
+an empty table gives no rows; without labels of both classes every score is the
+share of good labels, or one half without any.
 """
 
 from __future__ import annotations
@@ -165,7 +166,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, held_out: Column) ->
 
 def quality_scores_job(spark: SparkSession, tables: str) -> DataFrame:
     """The probability that a document is good; one document in five is held out of training."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     documents, labels = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "labels"))
     predicted = (F.col("score") >= DECISION).cast("int")
     return score_quality(documents, labels, held_out).select(

@@ -1,16 +1,17 @@
 """Token-id files: documents tokenized, compressed and stored in id order, and read back.
 
 A file starts with ``MAGIC`` and holds blocks. A block has a header (documents,
-ids, bytes, vocabulary, checksum), the documents' ids and lengths, and the
-token ids as coded by ``id_coder``. Blocks are coded independently, so a
-damaged one is noticed by its checksum and costs no other.
+those without id, token ids, bytes, vocabulary, checksum), the documents' ids and
+lengths, and the token ids as coded by ``id_coder``. Blocks are coded independently, so a
+damaged one is noticed by its checksum and costs no other, and files are read
+one block at a time.
 
 Each task writes one file for one range of document ids under a name of its
 own; only files listed in the manifest count, so retried tasks do no harm.
 
 Defined results: a null text is empty and holds the end id alone; rows that
-repeat a document id are stored one after the other; an empty table gives no
-documents.
+repeat a document id are stored one after the other; rows without id come first;
+an empty table gives no documents.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from typing import BinaryIO
 from urllib.parse import urlparse
 
 import numpy as np
@@ -31,8 +33,8 @@ from pitchlog.llm import id_coder
 from pitchlog.llm.bpe import default_tokenizer, encoder
 from pitchlog.session import new_run_dir
 
-MAGIC = b"IDBLOCK1"
-HEADER = struct.Struct("<QQQQI")
+MAGIC = b"IDBLOCK2"
+HEADER = struct.Struct("<QQQQQI")
 END_ID = 2
 BLOCK_IDS = 1 << 20
 MANIFEST = "name string, first_id long, last_id long, n_ids long"
@@ -44,28 +46,29 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), folder
 
 
-def pack_block(doc_ids: list[int], ids: list[bytes]) -> bytes:
-    """One block for documents given by id and little-endian 32-bit token ids."""
+def pack_block(doc_ids: list[int | None], ids: list[bytes]) -> bytes:
+    """One block for documents given by id, missing ones first, and little-endian 32-bit token ids."""
     stream = np.frombuffer(b"".join(ids), "<u4")
-    vocabulary = int(stream.max(initial=0)) + 1
+    vocabulary, missing = int(stream.max(initial=0)) + 1, doc_ids.count(None)
     lengths = np.fromiter((len(x) // 4 for x in ids), "<u4", len(ids)).tobytes()
-    body = np.array(doc_ids, "<i8").tobytes() + lengths + id_coder.encode(stream, vocabulary)
-    return HEADER.pack(len(ids), len(stream), len(body), vocabulary, zlib.crc32(body)) + body
+    known = np.array([0] * missing + doc_ids[missing:], "<i8").tobytes()
+    body = known + lengths + id_coder.encode(stream, vocabulary)
+    return HEADER.pack(len(ids), missing, len(stream), len(body), vocabulary, zlib.crc32(body)) + body
 
 
-def read_blocks(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(document ids, lengths, token ids) of each block of a file; a damaged block raises ValueError."""
-    if data[: len(MAGIC)] != MAGIC:
+def read_blocks(file: BinaryIO) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """(document ids, lengths, token ids) of each block of an open file; a damaged block raises ValueError."""
+    if file.read(len(MAGIC)) != MAGIC:
         raise ValueError("not a token-id file")
-    at = len(MAGIC)
-    while at < len(data):
-        documents, n_ids, size, vocabulary, checksum = HEADER.unpack_from(data, at)
-        body = data[at + HEADER.size : at + HEADER.size + size]
+    while header := file.read(HEADER.size):
+        if len(header) != HEADER.size:
+            raise ValueError("the file ends within a block")
+        documents, missing, n_ids, size, vocabulary, checksum = HEADER.unpack(header)
+        body = file.read(size)
         if len(body) != size or zlib.crc32(body) != checksum:
-            raise ValueError(f"damaged block at byte {at}")
-        doc_ids, lengths = np.frombuffer(body, "<i8", documents), np.frombuffer(body, "<u4", documents, 8 * documents)
-        yield doc_ids, lengths, id_coder.decode(body[12 * documents :], n_ids, vocabulary)
-        at += HEADER.size + size
+            raise ValueError("damaged block")
+        doc_ids = pa.array(np.frombuffer(body, "<i8", documents), mask=np.arange(documents) < missing)
+        yield doc_ids, np.frombuffer(body, "<u4", documents, 8 * documents), id_coder.decode(body[12 * documents :], n_ids, vocabulary)
 
 
 def _write(folder: str, tokenizer: str) -> Callable:
@@ -102,16 +105,15 @@ def _read(folder: str) -> Callable:
         for batch in batches:
             for name, start in zip(batch["name"].to_pylist(), batch["start"].to_pylist()):
                 with store.open_input_file(f"{root}/{name}") as file:
-                    data = file.read()
-                for doc_ids, lengths, ids in read_blocks(data):
-                    ends = np.cumsum(lengths, dtype=np.int64)
-                    view = memoryview(ids.tobytes())
-                    checks = [zlib.crc32(view[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), lengths.tolist())]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(doc_ids), pa.array(start + ends - lengths), pa.array(lengths.astype(np.int64)), pa.array(checks, pa.int64())],
-                        ["doc_id", "start", "n_tokens", "ids_crc32"],
-                    )
-                    start += len(ids)
+                    for doc_ids, lengths, ids in read_blocks(file):
+                        ends = np.cumsum(lengths, dtype=np.int64)
+                        view = memoryview(ids.tobytes())
+                        checks = [zlib.crc32(view[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), lengths.tolist())]
+                        yield pa.RecordBatch.from_arrays(
+                            [doc_ids, pa.array(start + ends - lengths), pa.array(lengths.astype(np.int64)), pa.array(checks, pa.int64())],
+                            ["doc_id", "start", "n_tokens", "ids_crc32"],
+                        )
+                        start += len(ids)
 
     return run
 

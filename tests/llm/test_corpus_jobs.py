@@ -1,5 +1,6 @@
 """Near duplicates, mixing, packing, token counts and files, scores and the pipeline, on small made-up corpora."""
 
+import io
 import random
 import zlib
 
@@ -100,11 +101,11 @@ def test_no_documents_have_no_duplicates(spark):
 
 def test_mix_meets_its_targets_and_repeats_itself(spark):
     docs = _docs(spark, _corpus(n=600) + [None, ""], sources=("a", "a", "a", "b", None))
-    rows = mixing.mix_documents(docs).select("doc_id", F.coalesce("source", F.lit("?")).alias("source"), f"{mixing.MIX}.*").toPandas()
+    rows = mixing.mix_documents(docs).select("document.doc_id", F.coalesce("document.source", F.lit("?")).alias("source"), "mix.*").toPandas()
     by = rows.groupby("source").agg(size=("size", "sum"), of=("source_size", "max"), target=("target", "max"), taken=("taken", "sum"))
     assert (by["size"] == by["of"]).all() and ((by["taken"] - by["target"]).abs() <= 120).all()
     assert by["target"].sum() == pytest.approx(1.5 * by["size"].sum()) and (rows["taken"] <= 2 * rows["size"]).all()
-    again = mixing.mix_documents(docs.repartition(5)).select("doc_id", f"{mixing.MIX}.taken").toPandas()
+    again = mixing.mix_documents(docs.repartition(5)).select("document.doc_id", "mix.taken").toPandas()
     assert dict(zip(rows["doc_id"], rows["taken"])) == dict(zip(again["doc_id"], again["taken"]))
     assert mixing.repeat_documents(docs).count() == rows["passes"].sum()
 
@@ -182,9 +183,9 @@ def test_token_files_give_back_every_document_in_order(spark, tmp_path):
 
 def test_a_damaged_block_is_noticed():
     data = token_files.MAGIC + token_files.pack_block([1], [np.arange(300, dtype="<u4").tobytes()])
-    assert [list(b[0]) for b in token_files.read_blocks(data)] == [[1]]
+    assert [b[0].to_pylist() for b in token_files.read_blocks(io.BytesIO(data))] == [[1]]
     with pytest.raises(ValueError):
-        list(token_files.read_blocks(data[:-1] + bytes([data[-1] ^ 1])))
+        list(token_files.read_blocks(io.BytesIO(data[:-1] + bytes([data[-1] ^ 1]))))
 
 
 def test_trie_probabilities_add_up_to_one():
