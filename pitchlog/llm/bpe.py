@@ -24,6 +24,7 @@ def _byte_letters() -> dict[int, int]:
 
 
 BYTE_LETTERS = _byte_letters()
+SPACE = chr(BYTE_LETTERS[32])
 
 
 def default_tokenizer() -> str:
@@ -50,7 +51,12 @@ class _Parts(dict):
         self.pieces = pieces
 
     def __missing__(self, part: str) -> bytes:
-        ids = self[part] = b"".join([self.pieces[p] for p in PIECES.findall(" " + part)])
+        if part.isascii() and (part.isalpha() or part.isdigit()):
+            # One piece, whose letters stand for themselves; it need not be remembered twice.
+            ids = array("I", [t.id for t in self.pieces.tokenize(SPACE + part)]).tobytes()
+        else:
+            ids = b"".join([self.pieces[p] for p in PIECES.findall(" " + part)])
+        self[part] = ids
         return ids
 
 

@@ -15,10 +15,14 @@ from __future__ import annotations
 
 import numpy as np
 
-LANES = 4096
+LANES = 8192
 LEAST_STEPS = 64
-TOTAL = 1 << 19
-REFRESH = 8
+# Frequencies of ids, and of the three predictions being right, add up to powers of two.
+TOTAL_BITS, ODDS_BITS = np.uint64(19), np.uint64(10)
+TOTAL, ODDS = 1 << 19, 1 << 10
+# Trust in a prediction after it was wrong, then after it was right, by the trust before.
+TRUST = np.array([0, 0, 1, 2, 1, 2, 3, 3], np.int8)
+REFRESH = 16
 PAIR_SLOTS = 1 << 18
 WORD = np.uint64(32)
 LOW = np.uint64(0xFFFFFFFF)
@@ -29,7 +33,7 @@ class _Model:
 
     def __init__(self, vocabulary: int, lanes: int) -> None:
         self.vocabulary = vocabulary
-        self.counts = np.zeros(vocabulary)
+        self.counts, self.recent = np.zeros(vocabulary, np.int64), []
         self.next_one, self.sure_one = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, np.int8)
         self.next_two, self.sure_two = np.zeros(PAIR_SLOTS, np.int64), np.zeros(PAIR_SLOTS, np.int8)
         self.events = np.tile(np.array([2.0, 1.0, 5.0]), (16, 1))
@@ -38,6 +42,9 @@ class _Model:
         self.refresh()
 
     def refresh(self) -> None:
+        if self.recent:
+            self.counts += np.bincount(np.concatenate(self.recent), minlength=self.vocabulary)
+            self.recent = []
         share = (TOTAL - self.vocabulary) / max(1.0, self.counts.sum())
         frequency = 1 + (self.counts * share).astype(np.int64)
         self.edges = np.concatenate([[0], np.cumsum(frequency)]).astype(np.uint64)
@@ -45,24 +52,28 @@ class _Model:
 
     def predict(self, n: int) -> None:
         """Predictions for the next id of the first ``n`` lanes."""
-        self.slot = (self.before[:n] * 40503 + self.last[:n] * 9973) & (PAIR_SLOTS - 1)
-        self.two, self.one = self.next_two[self.slot], self.next_one[self.last[:n]]
-        self.state = self.sure_two[self.slot] * 4 + self.sure_one[self.last[:n]]
-        odds = 1 + (self.events * (1000 / self.events.sum(axis=1, keepdims=True))).astype(np.uint64)
-        self.odds = np.concatenate([np.zeros((16, 1), np.uint64), np.cumsum(odds, axis=1)], axis=1)
-
-    def learn(self, ids: np.ndarray, event: np.ndarray) -> None:
-        n, last = len(ids), self.last[: len(ids)]
+        last = self.last[:n]
+        self.slot = (self.before[:n] * 40503 + last * 9973) & (PAIR_SLOTS - 1)
+        self.two, self.one = self.next_two[self.slot], self.next_one[last]
+        self.trust_two, self.trust_one = self.sure_two[self.slot], self.sure_one[last]
+        self.state = self.trust_two * 4 + self.trust_one
+        self.odds = np.zeros((16, 4), np.uint64)
+        self.odds[:, 3] = ODDS
+        share = np.cumsum(self.events[:, :2], axis=1) / self.events.sum(axis=1, keepdims=True)
+        self.odds[:, 1:3] = share * (ODDS - 3) + [1, 2]
+
+    def learn(self, ids: np.ndarray, event: np.ndarray, rest: np.ndarray) -> None:
+        """Adapt to the ids that came, ``rest`` being the places of those that neither prediction named."""
+        last = self.last[: len(ids)]
         self.events += np.bincount(self.state * 3 + event, minlength=48).reshape(16, 3)
-        self.counts += np.bincount(ids[event == 2], minlength=self.vocabulary)
-        for table, sure, at, guess in (
-            (self.next_two, self.sure_two, self.slot, self.two),
-            (self.next_one, self.sure_one, last, self.one),
+        self.recent.append(ids[rest])
+        for table, sure, at, guess, trust in (
+            (self.next_two, self.sure_two, self.slot, self.two, self.trust_two),
+            (self.next_one, self.sure_one, last, self.one, self.trust_one),
         ):
-            right = guess == ids
-            trust = sure[at]
-            table[at] = np.where(right | (trust > 0), guess, ids)
-            sure[at] = np.where(right, np.minimum(trust + 1, 3), np.maximum(trust - 1, 0))
+            # Where a trusted guess was wrong it stays; where it was right it is the id.
+            table[at] = np.where(trust > 0, guess, ids)
+            sure[at] = TRUST[trust + 4 * (guess == ids)]
         self.before, self.last = last, ids
         self.step += 1
         if self.step <= REFRESH or self.step % REFRESH == 0:
@@ -95,12 +106,12 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
         model.predict(n)
         event = np.where(now == model.two, 0, np.where(now == model.one, 1, 2))
         base, width = low[:n], span[:n]
-        unit = width // model.odds[model.state, 3]
+        unit = width >> ODDS_BITS
         begin = model.odds[model.state, event]
         base += unit * begin
         width = unit * (model.odds[model.state, event + 1] - begin)
         rest = np.flatnonzero(event == 2)
-        unit, begin = width[rest] // np.uint64(TOTAL), model.edges[now[rest]]
+        unit, begin = width[rest] >> TOTAL_BITS, model.edges[now[rest]]
         base[rest] += unit * begin
         width[rest] = unit * (model.edges[now[rest] + 1] - begin)
         full = np.flatnonzero(width <= LOW)
@@ -110,7 +121,7 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
         words.append((at >> WORD).astype("<u4"))
         base[full], width[full] = at << WORD, left << WORD
         span[:n] = width
-        model.learn(now, event)
+        model.learn(now, event, rest)
     every = np.arange(lanes)
     owner = np.concatenate([*owners, every, every])
     word = np.concatenate([*words, (low >> WORD).astype("<u4"), (low & LOW).astype("<u4")])
@@ -135,15 +146,15 @@ def decode(data: bytes, n_ids: int, vocabulary: int) -> np.ndarray:
         n = lanes if step < lengths[-1] else int((lengths > step).sum())
         model.predict(n)
         base, width, value = low[:n], span[:n], code[:n]
-        unit = width // model.odds[model.state, 3]
-        place = (value - base) // unit
-        event = (place >= model.odds[model.state, 1]).astype(np.int64) + (place >= model.odds[model.state, 2])
+        unit, odds = width >> ODDS_BITS, model.odds[model.state]
+        place = value - base
+        event = (place >= unit * odds[:, 1]).astype(np.int64) + (place >= unit * odds[:, 2])
         begin = model.odds[model.state, event]
         base += unit * begin
         width = unit * (model.odds[model.state, event + 1] - begin)
         now = np.where(event == 0, model.two, model.one)
         rest = np.flatnonzero(event == 2)
-        unit = width[rest] // np.uint64(TOTAL)
+        unit = width[rest] >> TOTAL_BITS
         found = model.of_value[((value[rest] - base[rest]) // unit).astype(np.int64)].astype(np.int64)
         now[rest], begin = found, model.edges[found]
         base[rest] += unit * begin
@@ -156,5 +167,5 @@ def decode(data: bytes, n_ids: int, vocabulary: int) -> np.ndarray:
         at[full] += 1
         span[:n] = width
         out[starts[:n] + step] = now
-        model.learn(now, event)
+        model.learn(now, event, rest)
     return out.astype("<u4")

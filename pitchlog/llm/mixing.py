@@ -70,8 +70,8 @@ def source_targets(totals: DataFrame) -> DataFrame:
     return sources.select("slot", F.col("size").alias("source_size"), target.alias("target"))
 
 
-def mix_documents(documents: DataFrame, keep: list[str] | None = None, seed: int = 17) -> DataFrame:
-    """Every document as a struct ``document`` of its columns (or those in ``keep``) and a struct ``mix``.
+def mix_documents(documents: DataFrame, seed: int = 17) -> DataFrame:
+    """Every document as a struct ``document`` of its own columns and a struct ``mix``.
 
     ``mix`` has size, source_size, target, passes and taken words: ``passes`` is
     how often the mix repeats a document, ``taken`` is that many times its size.
@@ -80,19 +80,19 @@ def mix_documents(documents: DataFrame, keep: list[str] | None = None, seed: int
     doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     hashed = F.xxhash64(doc_id, F.coalesce("text", F.lit("")), F.lit(seed))
     uniform = (F.shiftrightunsigned(hashed, 11) + 0.5) / float(1 << 53)
-    own = F.struct(*[F.col(f"`{c}`") for c in keep or documents.columns])
+    own = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
     drawn = documents.select(
         own.alias("document"),
         slot.alias("slot"),
         F.size(words_of(F.col("text"))).cast("long").alias("size"),
         (-F.log(uniform) / quality_weight(F.col("text"))).alias("key"),
+        # Tells identical rows apart, and nothing else depends on it.
         F.monotonically_increasing_id().alias("row"),
     )
     draw = F.struct(F.floor(F.log("key") * CELLS).alias("cell"), "key", "row")
-    # Written once, so that every row keeps its number.
-    drawn = saved(drawn, "draws").select("document", "slot", "size", draw.alias("draw"))
+    drawn = drawn.select("document", "slot", "size", draw.alias("draw"))
 
-    keys = drawn.select("slot", "size", "draw", F.col("draw")["cell"].alias("cell"))
+    keys = saved(drawn.select("slot", "size", "draw"), "draws").withColumn("cell", F.col("draw")["cell"])
     cells = saved(keys.groupBy("slot", "cell").agg(F.sum("size").alias("size")), "cells")
     targets = source_targets(cells.groupBy("slot").agg(F.sum("size").alias("size")))
     complete = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) + 1e-12)
@@ -135,5 +135,5 @@ def repeat_documents(documents: DataFrame) -> DataFrame:
 
 def source_mix_job(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of every document enter a mix of one and a half times all words."""
-    mixed = mix_documents(spark.read.parquet(f"{tables}/documents.parquet"), keep=["doc_id"])
+    mixed = mix_documents(spark.read.parquet(f"{tables}/documents.parquet"))
     return mixed.select("document.doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken")

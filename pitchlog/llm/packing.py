@@ -2,7 +2,7 @@
 
 Documents are tokenized where they are read. Texts longer than a sequence are
 cut into full sequences, of which only the first piece may be shorter. Pieces
-are then dealt at random into groups of about ``GROUP`` and each group is
+are then dealt at random into groups of up to about ``GROUP`` and each group is
 packed best-fit decreasing: the longest piece first, into the open sequence
 with the least room that still holds it, which a segment tree over remaining
 room finds in logarithmic time. Groups pack independently, which costs at most
@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlog.llm.bpe import default_tokenizer, encoder
-from pitchlog.session import new_run_dir
 
 LENGTH = 2048
 CLOSING_ID = 0
@@ -79,6 +78,17 @@ def best_fit(sizes: list[int], length: int) -> tuple[list[int], list[int]]:
     return sequence, offset
 
 
+def _narrow(ids: bytes) -> bytes:
+    """32-bit ids as 16-bit ones if all fit, for the way between tasks."""
+    wide = np.frombuffer(ids, "<u4")
+    return wide.astype("<u2").tobytes() if wide.max(initial=0) < 1 << 16 else ids
+
+
+def _widen(ids: bytes, length: int) -> bytes:
+    """The 32-bit ids that ``_narrow`` was given, ``length`` of them."""
+    return ids if len(ids) == 4 * length else np.frombuffer(ids, "<u2").astype("<u4").tobytes()
+
+
 def _cut(path: str, length: int, keep_ids: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, closing = encoder(path).encode, np.array([CLOSING_ID], "<u4").tobytes()
@@ -90,7 +100,7 @@ def _cut(path: str, length: int, keep_ids: bool) -> Callable:
                 edges = [0, *range(n % length or length, n + 1, length)]
                 for k, (a, b) in enumerate(zip(edges, edges[1:])):
                     part = ids[4 * a : 4 * b]
-                    rows.append((row, doc_id.as_py(), k, a, b - a, zlib.crc32(part), part if keep_ids else None))
+                    rows.append((row, doc_id.as_py(), k, a, b - a, zlib.crc32(part), _narrow(part) if keep_ids else None))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), PIECES.types)] if rows else [pa.array([], t) for t in PIECES.types]
             yield pa.RecordBatch.from_arrays(columns, schema=PIECES)
 
@@ -103,12 +113,14 @@ PIECES = pa.schema(
 PIECES_DDL = "row long, doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
-def _pack_group(length: int) -> Callable:
+def _pack_group(length: int, keep_ids: bool) -> Callable:
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["length", "row", "piece"], ascending=[False, True, True], ignore_index=True)
         sequence, offset = best_fit(group["length"].tolist(), length)
         group["sequence_id"] = np.array(sequence, np.int64) + group["part"].to_numpy(np.int64) * 2**32
         group["offset"] = np.array(offset, np.int64)
+        if keep_ids:
+            group["ids"] = [_widen(ids, n) for ids, n in zip(group["ids"], group["length"])]
         return group.drop(columns="part")
 
     return run
@@ -121,17 +133,16 @@ def pack_documents(
 
     ``keep_ids`` adds the piece's ids as little-endian unsigned 32-bit integers.
     """
-    spark = documents.sparkSession
-    path = new_run_dir(spark, "packing-pieces")
+    # A token has at least one byte, which bounds the number of pieces without tokenizing twice.
+    n, size = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).head()
+    parts = max(1, -(-(n + (n + (size or 0)) // length) // GROUP))
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows.mapInArrow(_cut(tokenizer or default_tokenizer(), length, keep_ids), PIECES_DDL).write.parquet(path)
-    pieces = spark.read.parquet(path)
-    parts = -(-pieces.count() // GROUP)
-    part = F.pmod(F.xxhash64("row", "piece"), F.lit(max(1, parts)))
+    pieces = rows.mapInArrow(_cut(tokenizer or default_tokenizer(), length, keep_ids), PIECES_DDL)
+    part = F.pmod(F.xxhash64("row", "piece"), F.lit(parts))
     packed = (
         pieces.withColumn("part", part)
         .groupBy("part")
-        .applyInPandas(_pack_group(length), PIECES_DDL + ", sequence_id long, offset long")
+        .applyInPandas(_pack_group(length, keep_ids), PIECES_DDL + ", sequence_id long, offset long")
         .drop("row")
     )
     return packed if keep_ids else packed.drop("ids")

@@ -36,7 +36,7 @@ from pitchlog.session import new_run_dir
 MAGIC = b"IDBLOCK2"
 HEADER = struct.Struct("<QQQQQI")
 END_ID = 2
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 21
 MANIFEST = "name string, first_id long, last_id long, n_ids long"
 
 
