@@ -9,7 +9,7 @@ from functools import lru_cache
 import regex
 from tokenizers import Tokenizer
 
-MEMORY = 900_000
+MEMORY = 600_000
 #: The split of byte-level BPE: contractions, then words, numbers and marks with the space before them.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: White space beside a space; such a space may not start a word, so the text is encoded in one piece.
