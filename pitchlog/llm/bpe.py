@@ -65,10 +65,11 @@ class TextEncoder:
 
     Byte-level BPE never merges across the space before a word, so the ids of a
     text are those of its space-separated parts. The tokenizer encodes every
-    part once; at ``MEMORY`` parts the memory starts anew.
+    part once; beyond ``memory`` parts the memory starts anew.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, memory: int = MEMORY) -> None:
+        self.memory = memory
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.whole = ENTANGLED + [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -83,7 +84,7 @@ class TextEncoder:
         if any(s in text for s in (self.whole_ascii if text.isascii() else self.whole)):
             return self._whole(text)
         for memory in (self.parts, self.pieces):
-            if len(memory) > MEMORY:
+            if len(memory) > self.memory:
                 memory.clear()
         first, *rest = text.split(" ")
         ids = b"".join(map(self.parts.__getitem__, rest))
@@ -91,6 +92,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, memory: int = MEMORY) -> TextEncoder:
     """One encoder per Python worker, kept from task to task."""
-    return TextEncoder(path)
+    return TextEncoder(path, memory)

@@ -18,16 +18,17 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlog.llm.bpe import default_tokenizer, encoder
+from pitchlog.llm.bpe import MEMORY, default_tokenizer, encoder
 
 LENGTH = 2048
 CLOSING_ID = 0
 GROUP = 8192
+#: Documents whose pieces a task holds before it hands them on.
+SLICE = 512
 
 
 class OpenSequences:
@@ -89,10 +90,10 @@ def _widen(ids: bytes, length: int) -> bytes:
     return ids if len(ids) == 4 * length else np.frombuffer(ids, "<u2").astype("<u4").tobytes()
 
 
-def _cut(path: str, length: int, keep_ids: bool) -> Callable:
+def _cut(path: str, length: int, keep_ids: bool, memory: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, closing = encoder(path).encode, np.array([CLOSING_ID], "<u4").tobytes()
-        for batch in batches:
+        encode, closing = encoder(path, memory).encode, np.array([CLOSING_ID], "<u4").tobytes()
+        for batch in (b.slice(at, SLICE) for b in batches for at in range(0, b.num_rows, SLICE)):
             rows = []
             for row, doc_id, text in zip(batch["row"].to_pylist(), batch["doc_id"], batch["text"]):
                 ids = encode(text.as_py() or "") + closing
@@ -114,36 +115,45 @@ PIECES_DDL = "row long, doc_id long, piece int, start long, length long, ids_crc
 
 
 def _pack_group(length: int, keep_ids: bool) -> Callable:
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "row", "piece"], ascending=[False, True, True], ignore_index=True)
-        sequence, offset = best_fit(group["length"].tolist(), length)
-        group["sequence_id"] = np.array(sequence, np.int64) + group["part"].to_numpy(np.int64) * 2**32
-        group["offset"] = np.array(offset, np.int64)
-        if keep_ids:
-            group["ids"] = [_widen(ids, n) for ids, n in zip(group["ids"], group["length"])]
-        return group.drop(columns="part")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches)
+        row, piece, size = (group[c].to_numpy() for c in ("row", "piece", "length"))
+        order = np.lexsort((piece, row, -size))
+        placed = np.empty((2, len(order)), np.int64)
+        placed[:, order] = best_fit(size[order].tolist(), length)
+        placed[0] += group["part"][0].as_py() * 2**32
+        group = group.drop_columns(["row", "part"]).append_column("sequence_id", pa.array(placed[0])).append_column("offset", pa.array(placed[1]))
+        for batch in group.to_batches(SLICE):
+            if keep_ids:
+                ids = [_widen(i.as_py(), n.as_py()) for i, n in zip(batch["ids"], batch["length"])]
+                batch = batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(ids, pa.binary()))
+            yield batch
 
     return run
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: str | None = None, length: int = LENGTH, keep_ids: bool = False
+    documents: DataFrame,
+    tokenizer: str | None = None,
+    length: int = LENGTH,
+    keep_ids: bool = False,
+    memory: int = MEMORY,
 ) -> DataFrame:
     """One row per piece of each document (doc_id, text) with its sequence and its place there.
 
     ``keep_ids`` adds the piece's ids as little-endian unsigned 32-bit integers.
+    ``memory`` is how many words a worker remembers with their ids: fewer take less room and more time.
     """
     # A token has at least one byte, which bounds the number of pieces without tokenizing twice.
     n, size = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).head()
     parts = max(1, -(-(n + (n + (size or 0)) // length) // GROUP))
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    pieces = rows.mapInArrow(_cut(tokenizer or default_tokenizer(), length, keep_ids), PIECES_DDL)
+    pieces = rows.mapInArrow(_cut(tokenizer or default_tokenizer(), length, keep_ids, memory), PIECES_DDL)
     part = F.pmod(F.xxhash64("row", "piece"), F.lit(parts))
     packed = (
         pieces.withColumn("part", part)
         .groupBy("part")
-        .applyInPandas(_pack_group(length, keep_ids), PIECES_DDL + ", sequence_id long, offset long")
-        .drop("row")
+        .applyInArrow(_pack_group(length, keep_ids), PIECES_DDL.removeprefix("row long, ") + ", sequence_id long, offset long")
     )
     return packed if keep_ids else packed.drop("ids")
 
