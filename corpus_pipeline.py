@@ -34,7 +34,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the token ids of all documents into sequences of a fixed length."""
-    return pack_documents(docs, keep_ids=True)
+    return pack_documents(docs, keep_ids=True, memory=60_000)
 
 
 STAGES = [("quality", quality), ("deduplicate", deduplicate), ("mask", mask), ("mix", mix), ("pack", pack)]
