@@ -151,6 +151,19 @@ def test_unigram_counts_follow_the_tokenizer_with_ties():
         assert counter.count(word) == len(model.encode(word).ids), word
 
 
+def test_packing_of_empty_tables_and_null_empty_and_repeated_texts(spark):
+    documents = spark.createDataFrame([(1, None), (None, ""), (2, "a b " * 3000), (2, "a b " * 3000)], "doc_id long, text string")
+    assert packing.pack_documents(documents.limit(0), keep_ids=True).count() == 0
+    rows = packing.pack_documents(documents, keep_ids=True, memory=1).collect()
+    long = [(2, 0, 0, 1906), (2, 1, 1906, 2048), (2, 2, 3954, 2048)]
+    assert sorted(((r.doc_id or 0, r.piece, r.start, r.length) for r in rows)) == sorted([(0, 0, 0, 1), (1, 0, 0, 1), *long, *long])
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in rows)
+    places = sorted((r.sequence_id, r.offset, r.length) for r in rows)
+    for (sequence, offset, length), after in zip(places, places[1:]):
+        assert after[1] == (offset + length if after[0] == sequence else 0)
+    assert len({r.sequence_id for r in rows}) == 6
+
+
 def test_token_counts_of_odd_texts(spark):
     counts = dict(token_counts.count_tokens(_docs(spark, ODD)).collect())
     assert [counts[i] for i in range(3)] == [0, 0, 0] and counts[6] == 9_000 * token_counts_of("long")
