@@ -73,7 +73,7 @@ def _pages_of_stored_matches(pages: DataFrame, ids: DataFrame, stored: DataFrame
     """Valid parsed pages of stored matches, among the pages in ``ids``; no others are parsed."""
     known = ids.join(stored_among(stored, ids, "match_id").distinct(), "match_id", "left_semi")
     parsed = parse_pages(pages_at(pages, saved(known.select("path"), "pages-to-compare")))
-    return saved(parsed.where("reason IS NULL"), "parsed-pages")
+    return saved(parsed.where("reason IS NULL"), "parsed-pages", whole_pages=True)
 
 
 def compare_pages_with_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:

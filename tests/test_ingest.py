@@ -1,11 +1,13 @@
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from pitchlog.operators.ingest import plan_load
 from pitchlog.plans.loads import load_compact
-from pitchlog.session import saved, temporary_tables, work_root, written
+from pitchlog.plans.pages import considered_pages
+from pitchlog.session import PAGES_PER_ROW_GROUP, saved, temporary_tables, work_root, written
 from pitchlog.sources.store import CompactStore
 from tests.pagekit import event, match_object, page_html, pages_df, qual, stored_events
 
@@ -176,3 +178,15 @@ def test_a_later_run_in_one_session_sees_new_pages_and_leaves_nothing_cached(spa
     shutil.copy(next(other.glob("part-*.parquet")), folder / "part-later.parquet")
     assert match_header_job(spark, tables_dir).count() == 2
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def _largest_row_group(table):
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in table.inputFiles()]
+    return max(m.row_group(i).num_rows for m in files for i in range(m.num_row_groups))
+
+
+def test_load_reads_parsed_pages_back_a_few_at_a_time(spark):
+    plan = plan_load(_pages(spark, range(1, 401)), spark.createDataFrame([], "match_id INT"))
+    assert plan.parsed.count() == 400
+    assert _largest_row_group(plan.parsed) <= PAGES_PER_ROW_GROUP
+    assert plan.new_events().count() == sum(2 + mid % 3 for mid in range(1, 401))
