@@ -190,3 +190,10 @@ def test_load_reads_parsed_pages_back_a_few_at_a_time(spark):
     assert plan.parsed.count() == 400
     assert _largest_row_group(plan.parsed) <= PAGES_PER_ROW_GROUP
     assert plan.new_events().count() == sum(2 + mid % 3 for mid in range(1, 401))
+
+
+def test_page_jobs_read_parsed_pages_back_a_few_at_a_time(spark, tmp_path):
+    _pages(spark, range(1, 401)).write.parquet(str(tmp_path / "match_pages.parquet"))
+    parsed = considered_pages(spark, str(tmp_path))
+    assert parsed.count() == 400
+    assert _largest_row_group(parsed) <= PAGES_PER_ROW_GROUP
