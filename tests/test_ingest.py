@@ -197,3 +197,10 @@ def test_page_jobs_read_parsed_pages_back_a_few_at_a_time(spark, tmp_path):
     parsed = considered_pages(spark, str(tmp_path))
     assert parsed.count() == 400
     assert _largest_row_group(parsed) <= PAGES_PER_ROW_GROUP
+
+
+def test_rejected_pages_are_stored_a_few_at_a_time(spark, tmp_path):
+    pages = _pages(spark, range(1, 401), broken=range(1, 401))
+    out = _load(spark, tmp_path, pages, _store(spark, tmp_path))
+    assert out.rejects.count() == 400
+    assert _largest_row_group(out.rejects) <= PAGES_PER_ROW_GROUP
