@@ -15,13 +15,27 @@ from pitchlog.session import saved, written
 from pitchlog.sources import tables
 
 
-def repair_events(events: DataFrame) -> DataFrame:
+# Sorting and comparing so many events takes a task about half a gigabyte.
+EVENTS_PER_TASK = 400_000
+
+
+def dealt_by_match(events: DataFrame, events_per_task: int) -> DataFrame:
+    """The events dealt out by match, over more tasks than usual where a task would get too many of them."""
+    usual = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = -(-events.count() // events_per_task)
+    return events.repartition(needed, "match_id") if needed > usual else events.repartition("match_id")
+
+
+def repair_events(events: DataFrame, events_per_task: int = EVENTS_PER_TASK) -> DataFrame:
     """The stored events with lost match dates restored and each event kept once.
 
     A null date becomes the match's latest date. Of rows equal in all but id
     the smallest id stays; a row without qualifiers goes if the same event is
     stored with them. Repairing the result again changes nothing.
+
+    Events are dealt out by match once, which serves every step.
     """
+    events = dealt_by_match(events, events_per_task)
     dates = events.groupBy("match_id").agg(F.max("match_date").alias("_date"))
     dated = events.join(dates, "match_id", "left").withColumn("match_date", F.coalesce("match_date", "_date"))
     same_event = Window.partitionBy(*[c for c in NON_ID_COLUMNS if c != "qualifiers"])

@@ -98,3 +98,10 @@ def test_qualifier_values_keep_their_text(spark):
     assert {r.name: r.value for r in counts.collect()} == expected
     normal = spark.createDataFrame([(text,)], "t string").select(normalize_object_json(F.col("t"))).first()[0]
     assert normal == '{"a":"x: 2.0,","b":1.50,"l":[1.0,"q\\"3.0"],"n":null,"t":true}'
+
+
+def test_repair_spreads_a_large_store_over_more_tasks(spark):
+    rows = [{"match_id": m, "minuto": i} for m in range(20) for i in range(2)]
+    repaired = upkeep.repair_events(_events(spark, rows + rows), events_per_task=4)
+    assert repaired.rdd.getNumPartitions() == 20
+    assert repaired.count() == 40
