@@ -119,6 +119,11 @@ def _merge_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays(columns, schema=MERGED)
 
 
+def first_copies(marked: DataFrame) -> DataFrame:
+    """The rows that carry a content on; told by their numbers, so that sizes are summed without reading any content."""
+    return marked.where("first = row").select("first", "hash", "size", "content")
+
+
 def merge_contents(contents: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """(first, root, text_sha256) for rows (first, hash, size, content): rows with equal contents share a root."""
     merged, level = None, 0
@@ -144,7 +149,7 @@ def group_exact_duplicates(documents: DataFrame, table_bytes: int = TABLE_BYTES)
     """Each document (doc_id, text) with the id that stays of its group, the group's size and whether it is kept."""
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     marked = saved(rows.mapInArrow(_mark_copies, MARKED_DDL), "marked-copies")
-    merged = merge_contents(marked.where("content IS NOT NULL").select("first", "hash", "size", "content"), table_bytes)
+    merged = merge_contents(first_copies(marked), table_bytes)
     merged = saved(merged, "merged-contents")
     last = F.max(F.struct("doc_id", "row")).alias("last")
     local = marked.groupBy("first").agg(last, F.count("*").alias("n"))
