@@ -87,3 +87,22 @@ def test_compact_table_round_trips_through_the_wide_layout(spark, data_root, tmp
     original = events.select("match_id", "event_type", "minuto", normalize_object_json(F.col("qualifiers")).alias("back"))
     key = ["match_id", "event_type", "minuto", "back"]
     assert sorted(map(tuple, back.select(*key).collect())) == sorted(map(tuple, original.select(*key).collect()))
+
+
+def test_wide_rows_are_sorted_before_they_get_their_columns(spark, tmp_path, monkeypatch):
+    from pitchlog.plans import loads
+
+    plans, widen = [], loads.compact_to_wide
+
+    def spy(events, *args):
+        plans.append(events._jdf.queryExecution().optimizedPlan().toString())
+        return widen(events, *args)
+
+    monkeypatch.setattr(loads, "compact_to_wide", spy)
+    pages = pages_df(spark, [("/in/1.html", _page(1, [qual("Zone", "Left")]))])
+    out = loads.load_wide(pages, [], str(tmp_path / "wide"), str(tmp_path / "s"), str(tmp_path / "r"))
+    loads.build_wide_from_compact(out.rows, str(tmp_path / "rebuilt"))
+    assert len(plans) == 2 and all("Sort [match_id" in plan for plan in plans)
+    for table in ("wide", "rebuilt"):
+        rows = spark.read.parquet(str(tmp_path / table)).orderBy("minuto").collect()
+        assert [r["q_zone"] for r in rows] == ["Left", None]
