@@ -73,19 +73,19 @@ def read_blocks(file: BinaryIO) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarr
 
 def _write(folder: str, tokenizer: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, np.array([END_ID], "<u4").tobytes()
+        encode_all, end = encoder(tokenizer).encode_all, np.array([END_ID], "<u4").tobytes()
         store, root = _store(folder)
         name, first, last, total, out = f"{uuid.uuid4().hex}.ids", None, None, 0, None
         doc_ids, ids, size = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encode_all(batch["text"])):
                 if out is None:
                     store.create_dir(root, recursive=True)
                     out, first = store.open_output_stream(f"{root}/{name}"), doc_id
                     out.write(MAGIC)
                 last = doc_id
                 doc_ids.append(doc_id)
-                ids.append(encode(text.as_py() or "") + end)
+                ids.append(text_ids + end)
                 size += len(ids[-1]) // 4
                 if size >= BLOCK_IDS:
                     out.write(pack_block(doc_ids, ids))

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -182,6 +183,19 @@ def test_id_coder_round_trip(n):
     assert (id_coder.decode(id_coder.encode(ids, 50_000), n, 50_000) == ids).all()
 
 
+@pytest.mark.parametrize("batch_bytes, table_parts", [(1 << 24, 1000), (50, 3)])
+def test_texts_encoded_together_have_the_tokenizers_ids(monkeypatch, batch_bytes, table_parts):
+    monkeypatch.setattr(bpe, "BATCH_BYTES", batch_bytes)
+    monkeypatch.setattr(bpe, "TABLE_PARTS", table_parts)
+    tokenizer, draw = Tokenizer.from_file(bpe.default_tokenizer()), random.Random(5)
+    # Made-up texts: words, marks and every kind of white space in any order.
+    bits = ["a", "é", "don't", "12", ",", "中", "😀", "<|endoftext|>", " ", " ", " ", "  ", *bpe.OTHER_SPACES]
+    texts = ["left out", None, "", " ", "  ", *("".join(draw.choices(bits, k=draw.randint(1, 9))) for _ in range(3000))]
+    encoder = bpe.TextEncoder(bpe.default_tokenizer())
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(pa.array(texts).slice(1))]
+    assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts[1:]]
+
+
 def test_token_files_give_back_every_document_in_order(spark, tmp_path):
     texts = ODD + _corpus(n=40)
     folder = str(tmp_path / "ids")
